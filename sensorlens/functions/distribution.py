@@ -1,11 +1,11 @@
 """Exact distribution statistics for groups of any size.
 
 Exact percentiles need every distinct value of a group.  Instead of
-shipping raw rows of a group to one task, values are first counted per
+shipping the raw rows of a group to one task, values are first counted per
 (group, value) -- a map-side combined aggregate whose shuffle spreads even
 a hot group over many tasks by value -- and the percentile is then taken
 over those (value, count) pairs with ``percentile(value, p, frequency)``.
-A group then costs one row per distinct value, which for readings with a
+A group then costs one row per distinct value, which for readings of a
 fixed resolution is small and bounded whatever the number of rows.
 
 Mean and sample deviation are computed from the same counted pairs with a
@@ -20,57 +20,59 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_C = "_dist_count"
+COUNT = "_dist_count"
 
 
 def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """(keys..., value, count) for non-null values."""
-    return (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*keys, value)
-        .agg(F.count(F.lit(1)).alias(_C))
-    )
+    """(keys..., value, _dist_count): rows per group and value, nulls included."""
+    return df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias(COUNT))
 
 
-def distribution(
-    df: DataFrame,
+def distribution_from_counts(
+    counted: DataFrame,
     keys: Sequence[str],
     value: str,
     probs: Sequence[float] = (0.25, 0.5, 0.75),
     names: Sequence[str] = ("q1", "median", "q3"),
     moments: bool = True,
     mode: bool = False,
+    keep_empty: bool = False,
 ) -> DataFrame:
-    """Per group of ``keys``: n, min_value, max_value, the percentiles ``probs``
-    (continuous, linear interpolation) named ``names`` and, with ``moments``,
-    mean_value and stddev (sample; null for one value).
+    """Statistics per group from the output of :func:`value_counts`.
 
-    With ``mode`` the most frequent value (smallest on ties) is added as
-    ``mode_value``.  Null values are ignored; groups without values are absent.
+    Columns: keys, ``rows`` (all rows, null values included), ``n`` (non-null
+    values), min_value, max_value, the percentiles ``probs`` (continuous,
+    linear interpolation) named ``names``; with ``moments`` mean_value and
+    stddev (sample; null for one value); with ``mode`` mode_value (the most
+    frequent value, smallest on ties).  Groups without any non-null value
+    are dropped unless ``keep_empty``.
     """
     keys = list(keys)
-    counted = value_counts(df, keys, value)
     v = F.col(value)
-    c = F.col(_C)
+    c = F.col(COUNT)
+    valued = F.when(v.isNotNull(), c)
     if moments:
         group = Window.partitionBy(*keys) if keys else Window.partitionBy()
-        mean = F.sum(v * c).over(group) / F.sum(c).over(group)
+        mean = F.sum(v * c).over(group) / F.sum(valued).over(group)
         counted = counted.withColumn("_dist_sq", c * F.pow(v - mean, 2))
     aggs = [
-        F.sum(c).alias("n"),
+        F.sum(c).alias("rows"),
+        F.coalesce(F.sum(valued), F.lit(0)).alias("n"),
         F.min(v).alias("min_value"),
         F.max(v).alias("max_value"),
     ]
     if probs:
         aggs.append(F.percentile(v, list(probs), c).alias("_dist_p"))
     if moments:
-        aggs.append((F.sum(v * c) / F.sum(c)).alias("mean_value"))
+        aggs.append((F.sum(v * c) / F.sum(valued)).alias("mean_value"))
         aggs.append(F.sum("_dist_sq").alias("_dist_ss"))
     if mode:
-        # Most frequent value; ties go to the smallest (largest -value).
-        aggs.append(F.max_by(v, F.struct(c, -v)).alias("mode_value"))
+        # Most frequent value; ties go to the smallest (the largest -value).
+        aggs.append(F.max_by(v, F.struct(valued, -v)).alias("mode_value"))
     out = counted.groupBy(*keys).agg(*aggs)
-    cols = [F.col(k) for k in keys] + [F.col("n"), F.col("min_value"), F.col("max_value")]
+    if not keep_empty:
+        out = out.where(F.col("n") > 0)
+    cols = [F.col(k) for k in keys] + [F.col("rows"), F.col("n"), F.col("min_value"), F.col("max_value")]
     for i, name in enumerate(names[: len(probs)]):
         cols.append(F.col("_dist_p")[i].alias(name))
     if moments:
@@ -81,3 +83,19 @@ def distribution(
     if mode:
         cols.append(F.col("mode_value"))
     return out.select(*cols)
+
+
+def distribution(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    probs: Sequence[float] = (0.25, 0.5, 0.75),
+    names: Sequence[str] = ("q1", "median", "q3"),
+    moments: bool = True,
+    mode: bool = False,
+    keep_empty: bool = False,
+) -> DataFrame:
+    """:func:`distribution_from_counts` over the raw rows of ``df``."""
+    return distribution_from_counts(
+        value_counts(df, keys, value), keys, value, probs, names, moments, mode, keep_empty
+    )

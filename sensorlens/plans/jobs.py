@@ -14,13 +14,374 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlens.model import load_model
-from sensorlens.operators import outliers
+from sensorlens.operators import (
+    catalog,
+    completeness,
+    duplicates,
+    maintenance,
+    outliers,
+    profile,
+    quality,
+    rollups,
+    trends,
+)
+from sensorlens.params import Params
 from sensorlens.session import run_dir
 from sensorlens.sources.writers import materialize
 
+# --- outliers -----------------------------------------------------------------
+
 
 def monthly_iqr_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Readings outside the IQR fences of their station and month, stored as a snapshot."""
     m = load_model(spark, folder)
     result = outliers.monthly_iqr_outliers(m.observations, m.stations, m.sensors)
     return materialize(result, run_dir(spark, "monthly_iqr_outliers"))
+
+
+def outlier_value_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    m = load_model(spark, folder)
+    flagged = outliers.monthly_iqr_outliers(m.observations, m.stations, m.sensors)
+    return outliers.outlier_value_frequency(flagged)
+
+
+def range_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    m = load_model(spark, folder)
+    return outliers.range_outliers(m.observations, m.stations, m.sensors)
+
+
+def series_iqr_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    m = load_model(spark, folder)
+    return outliers.series_iqr_outliers(m.observations, m.stations, m.sensors)
+
+
+def zscore_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    m = load_model(spark, folder)
+    return outliers.zscore_outliers(m.observations)
+
+
+def outlier_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    m = load_model(spark, folder)
+    obs = m.observations
+    return outliers.outlier_breakdown(
+        obs,
+        outliers.range_outliers(obs, m.stations, m.sensors, ordered=False),
+        outliers.series_iqr_outliers(obs, m.stations, m.sensors),
+    )
+
+
+def outliers_by_method(spark: SparkSession, folder: str) -> DataFrame:
+    m = load_model(spark, folder)
+    obs = m.observations
+    return outliers.outliers_by_method(
+        outliers.range_outliers(obs, m.stations, m.sensors, ordered=False),
+        outliers.series_iqr_outliers(obs, m.stations, m.sensors),
+        m.stations,
+    )
+
+
+# --- catalogue ----------------------------------------------------------------
+
+
+def observation_locations(spark: SparkSession, folder: str) -> DataFrame:
+    m = load_model(spark, folder)
+    return catalog.observation_locations(m.readings, m.stations, m.municipalities, m.zones, m.departments)
+
+
+def station_locations(spark: SparkSession, folder: str) -> DataFrame:
+    m = load_model(spark, folder)
+    return catalog.station_locations(m.stations, m.municipalities, m.zones, m.departments)
+
+
+def station_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    m = load_model(spark, folder)
+    return catalog.station_catalog(m.stations, m.municipalities, m.departments)
+
+
+def sensor_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.sensor_catalog(load_model(spark, folder).sensors)
+
+
+def geographic_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    m = load_model(spark, folder)
+    return catalog.geographic_distribution(m.departments, m.zones, m.municipalities, m.stations)
+
+
+# --- profiling ----------------------------------------------------------------
+
+
+def table_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.table_inventory(load_model(spark, folder))
+
+
+def time_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.time_coverage(load_model(spark, folder).observations)
+
+
+def monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.monthly_volume(load_model(spark, folder).observations)
+
+
+def station_counts(spark: SparkSession, folder: str) -> DataFrame:
+    m = load_model(spark, folder)
+    return profile.station_counts(m.observations, m.stations, m.municipalities)
+
+
+def station_activity(spark: SparkSession, folder: str) -> DataFrame:
+    m = load_model(spark, folder)
+    return profile.station_activity(m.observations, m.stations)
+
+
+def series_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.series_stats(load_model(spark, folder).observations)
+
+
+def sensor_stats(spark: SparkSession, folder: str) -> DataFrame:
+    m = load_model(spark, folder)
+    return profile.sensor_stats(m.observations, m.sensors)
+
+
+def coldest_series(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.coldest_series(load_model(spark, folder).observations)
+
+
+def value_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.value_histogram(load_model(spark, folder).observations)
+
+
+def interval_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return completeness.interval_histogram(load_model(spark, folder).observations)
+
+
+def value_box_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.value_box_stats(load_model(spark, folder).observations)
+
+
+def normal_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.normal_sample(load_model(spark, folder).observations)
+
+
+def approx_sensor_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return rollups.approx_quantiles(load_model(spark, folder).observations, "sensor_id")
+
+
+# --- completeness and cadence -------------------------------------------------
+
+
+def missing_days(spark: SparkSession, folder: str) -> DataFrame:
+    return completeness.missing_days(load_model(spark, folder).readings)
+
+
+def missing_days_by_station(spark: SparkSession, folder: str) -> DataFrame:
+    return completeness.missing_days_by_station(load_model(spark, folder).readings)
+
+
+def monthly_day_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return completeness.monthly_day_coverage(load_model(spark, folder).readings)
+
+
+def hourly_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return completeness.hourly_coverage(load_model(spark, folder).observations)
+
+
+def hourly_share(spark: SparkSession, folder: str) -> DataFrame:
+    return completeness.hourly_share(load_model(spark, folder).observations)
+
+
+def find_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return completeness.find_gaps(load_model(spark, folder).observations)
+
+
+def gap_summary(spark: SparkSession, folder: str) -> DataFrame:
+    m = load_model(spark, folder)
+    return completeness.gap_summary(completeness.find_gaps(m.observations), m.stations, m.municipalities)
+
+
+def interval_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return completeness.interval_stats(load_model(spark, folder).observations)
+
+
+def interval_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return completeness.interval_distribution(load_model(spark, folder).observations)
+
+
+def approx_interval_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return completeness.approx_interval_quantiles(load_model(spark, folder).observations)
+
+
+def station_spacing(spark: SparkSession, folder: str) -> DataFrame:
+    m = load_model(spark, folder)
+    return completeness.station_spacing(m.observations, m.stations)
+
+
+# --- duplicates -----------------------------------------------------------------
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    return duplicates.exact_duplicates(load_model(spark, folder).readings)
+
+
+def duplicates_by_series(spark: SparkSession, folder: str) -> DataFrame:
+    m = load_model(spark, folder)
+    return duplicates.duplicates_by_series(m.readings, m.stations, m.sensors)
+
+
+def key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return duplicates.key_conflicts(load_model(spark, folder).observations)
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    return duplicates.near_duplicates(load_model(spark, folder).observations)
+
+
+def near_duplicate_summary(spark: SparkSession, folder: str) -> DataFrame:
+    m = load_model(spark, folder)
+    return duplicates.near_duplicate_summary(duplicates.near_duplicates(m.observations), m.stations)
+
+
+# --- patterns and trends --------------------------------------------------------
+
+
+def weekday_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
+    m = load_model(spark, folder)
+    return trends.weekday_hour_profile(m.observations, m)
+
+
+def monthly_zone_trend(spark: SparkSession, folder: str) -> DataFrame:
+    m = load_model(spark, folder)
+    return trends.monthly_zone_trend(m.observations, m)
+
+
+# --- rollups ----------------------------------------------------------------------
+
+
+def daily_series_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    result = rollups.series_rollup(load_model(spark, folder).observations, "day")
+    return materialize(result, run_dir(spark, "daily_series_rollup"), partition_by=["day"])
+
+
+def hourly_series_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return rollups.series_rollup(load_model(spark, folder).observations, "hour")
+
+
+def monthly_series_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    result = rollups.monthly_rollup(load_model(spark, folder).observations)
+    return materialize(result, run_dir(spark, "monthly_series_rollup"), partition_by=["month"])
+
+
+def municipality_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    m = load_model(spark, folder)
+    result = rollups.municipality_daily_rollup(m.observations, m.stations, m.municipalities)
+    return materialize(result, run_dir(spark, "municipality_daily_rollup"), partition_by=["day"])
+
+
+def latest_monthly_rollups(spark: SparkSession, folder: str) -> DataFrame:
+    return rollups.latest_rollups(rollups.monthly_rollup(load_model(spark, folder).observations))
+
+
+# --- quality ----------------------------------------------------------------------
+
+
+def _scores(spark: SparkSession, folder: str, params: Params = Params()) -> tuple:
+    m = load_model(spark, folder)
+    obs = m.observations
+    gaps = completeness.find_gaps(obs, params.gap_hours)
+    range_rows = outliers.range_outliers(obs, m.stations, m.sensors, params, ordered=False)
+    stat_rows = outliers.series_iqr_outliers(obs, m.stations, m.sensors, params.iqr_k)
+    near = duplicates.near_duplicates(obs, params.near_duplicate_minutes)
+    scores = quality.station_quality(obs, m.stations, m.municipalities, gaps, range_rows, stat_rows, near)
+    return m, obs, gaps, range_rows, stat_rows, near, scores
+
+
+def station_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return _scores(spark, folder)[-1]
+
+
+def quality_class_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.quality_class_summary(_scores(spark, folder)[-1])
+
+
+def station_problems(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.station_problems(_scores(spark, folder)[-1])
+
+
+def quality_by_municipality(spark: SparkSession, folder: str) -> DataFrame:
+    m, *_, scores = _scores(spark, folder)
+    return quality.quality_by_municipality(scores, m.stations)
+
+
+def sensor_problems(spark: SparkSession, folder: str) -> DataFrame:
+    m = load_model(spark, folder)
+    obs = m.observations
+    return quality.sensor_problems(
+        obs,
+        m.sensors,
+        outliers.range_outliers(obs, m.stations, m.sensors, ordered=False),
+        outliers.series_iqr_outliers(obs, m.stations, m.sensors),
+        duplicates.near_duplicates(obs),
+    )
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    params = Params()
+    m, obs, gaps, range_rows, stat_rows, near, scores = _scores(spark, folder, params)
+    return quality.quality_report(
+        obs,
+        m.stations,
+        m.sensors,
+        gaps,
+        completeness.intervals(obs, params.max_interval_minutes),
+        range_rows,
+        stat_rows,
+        duplicates.exact_duplicates(m.readings),
+        near,
+        scores,
+        params.expected_minutes,
+    )
+
+
+# --- table maintenance ------------------------------------------------------------
+
+CUTOFF = "2025-11-01 00:00:00"
+
+
+def trim_after_cutoff(spark: SparkSession, folder: str) -> DataFrame:
+    """Observations before the cutoff, written to a new path and read back."""
+    obs = load_model(spark, folder).observations
+    return materialize(maintenance.trim_from(obs, CUTOFF), run_dir(spark, "trim_after_cutoff"))
+
+
+def _weekly_table(spark: SparkSession, folder: str) -> str:
+    path = run_dir(spark, "weekly_partitions")
+    obs = load_model(spark, folder).observations
+    maintenance.write_time_partitioned(maintenance.trim_from(obs, CUTOFF), path)
+    return path
+
+
+def write_weekly_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    return maintenance.read_time_partitioned(spark, _weekly_table(spark, folder))
+
+
+def _compacted_table(spark: SparkSession, folder: str) -> str:
+    out = run_dir(spark, "compacted_partitions")
+    maintenance.compact(spark, _weekly_table(spark, folder), out, now="2025-10-01 00:00:00")
+    return out
+
+
+def compact_old_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(maintenance.COMPACTED).parquet(_compacted_table(spark, folder))
+
+
+def apply_retention(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_dir(spark, "retained_partitions")
+    # now = 2028-06-01 and keep = 3 years put the cutoff at 2025-06-01.
+    maintenance.apply_retention(spark, _weekly_table(spark, folder), out, cutoff="2025-06-01 00:00:00")
+    return spark.read.schema(maintenance.PARTITIONED).parquet(out)
+
+
+def partition_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    return maintenance.partition_inventory(spark, _compacted_table(spark, folder))
+
+
+def latest_readings(spark: SparkSession, folder: str) -> DataFrame:
+    return maintenance.latest_readings(load_model(spark, folder).observations)
