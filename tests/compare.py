@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+import numbers
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = [
@@ -32,11 +34,14 @@ def duckdb_rows(sql: str, folder: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return v
-    if hasattr(v, "tolist"):
+    if isinstance(v, (bool, np.bool_)):
+        return bool(v)
+    if isinstance(v, numbers.Real):
+        v = float(v)
+        return None if math.isnan(v) else v
+    if v is pd.NaT:
+        return None
+    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
