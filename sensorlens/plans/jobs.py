@@ -13,18 +13,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlens.model import load_model
+from sensorlens.model import load_model, read_table
 from sensorlens.operators import (
     catalog,
     completeness,
+    documents,
     duplicates,
     maintenance,
+    normalize,
     outliers,
     profile,
     quality,
     rollups,
     trends,
+    validate,
 )
+from sensorlens.plans import loading
 from sensorlens.params import Params
 from sensorlens.session import run_dir
 from sensorlens.sources.writers import materialize
@@ -385,3 +389,132 @@ def partition_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_readings(spark: SparkSession, folder: str) -> DataFrame:
     return maintenance.latest_readings(load_model(spark, folder).observations)
+
+
+# --- raw export ---------------------------------------------------------------------
+
+
+def _raw(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "raw_export")
+
+
+def load_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the raw export into the model and return the stored observation table."""
+    return loading.load_raw_export(spark, _raw(spark, folder), run_dir(spark, "load_observations")).observations
+
+
+def parse_observation_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw row with its parsed time; rejected rows are also written to a quarantine."""
+    parsed = normalize.parse_times(_raw(spark, folder))
+    parsed.where("rejected").write.mode("overwrite").parquet(run_dir(spark, "time_quarantine"))
+    return parsed
+
+
+def derive_departments(spark: SparkSession, folder: str) -> DataFrame:
+    return materialize(normalize.derive_departments(_raw(spark, folder)), run_dir(spark, "departments"))
+
+
+def derive_zones(spark: SparkSession, folder: str) -> DataFrame:
+    return materialize(normalize.derive_zones(_raw(spark, folder)), run_dir(spark, "zones"))
+
+
+def derive_municipalities(spark: SparkSession, folder: str) -> DataFrame:
+    result = normalize.derive_municipalities(_raw(spark, folder)).drop("_mk", "_dk", "_zk")
+    return materialize(result, run_dir(spark, "municipalities"))
+
+
+def derive_stations(spark: SparkSession, folder: str) -> DataFrame:
+    return materialize(normalize.derive_stations(_raw(spark, folder)), run_dir(spark, "stations"))
+
+
+def derive_sensors(spark: SparkSession, folder: str) -> DataFrame:
+    return materialize(normalize.derive_sensors(_raw(spark, folder)), run_dir(spark, "sensors"))
+
+
+def attach_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return normalize.attach_keys(_raw(spark, folder))
+
+
+def raw_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    return duplicates.raw_duplicates(_raw(spark, folder))
+
+
+def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return normalize.load_reconciliation(_raw(spark, folder))
+
+
+# --- model checks ---------------------------------------------------------------------
+
+
+def check_required_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return validate.check_required_columns(load_model(spark, folder))
+
+
+def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return validate.check_unique_keys(load_model(spark, folder))
+
+
+def find_orphan_references(spark: SparkSession, folder: str) -> DataFrame:
+    return validate.find_orphan_references(load_model(spark, folder))
+
+
+# --- documents ----------------------------------------------------------------------
+
+
+def _docs(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "doc_exports")
+
+
+def read_document_exports(spark: SparkSession, folder: str) -> DataFrame:
+    return documents.read_observation_documents(_docs(spark, folder))
+
+
+def remap_document_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """New ids for legacy zone and sensor documents; the rewritten documents are stored."""
+    docs = _docs(spark, folder)
+    mapping = materialize(documents.remap_keys(docs), run_dir(spark, "legacy_key_map"))
+    documents.rewrite_legacy_documents(docs, mapping).write.mode("overwrite").parquet(
+        run_dir(spark, "migrated_documents")
+    )
+    return mapping
+
+
+def station_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return materialize(documents.station_documents(_docs(spark, folder)), run_dir(spark, "station_documents"))
+
+
+def validate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return documents.validate_documents(_docs(spark, folder))
+
+
+def _measurements(spark: SparkSession, folder: str) -> DataFrame:
+    measurements, rejects = documents.build_measurements(_docs(spark, folder))
+    rejects.write.mode("overwrite").parquet(run_dir(spark, "measurement_rejects"))
+    return materialize(measurements, run_dir(spark, "measurements"))
+
+
+def build_measurements(spark: SparkSession, folder: str) -> DataFrame:
+    return _measurements(spark, folder)
+
+
+def observation_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Observation documents from the relational readings, stored as JSON Lines."""
+    m = load_model(spark, folder)
+    docs = documents.observation_documents(m.observations, m.stations, m.sensors)
+    path = run_dir(spark, "observation_documents")
+    docs.write.mode("overwrite").json(path)
+    return spark.read.schema(docs.schema).json(path)
+
+
+def station_period_average(spark: SparkSession, folder: str) -> DataFrame:
+    m = load_model(spark, folder)
+    return documents.station_period_average(m.observations, m.stations)
+
+
+def station_period_average_nested(spark: SparkSession, folder: str) -> DataFrame:
+    return documents.station_period_average_nested(_measurements(spark, folder))
+
+
+def export_dimension_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the five dimensions as CSV and JSON Lines; return stations read back from CSV."""
+    return loading.export_dimensions(load_model(spark, folder), run_dir(spark, "dimension_exports"))
