@@ -11,7 +11,10 @@ stored table read back.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorlens.model import load_model, read_table
 from sensorlens.operators import (
@@ -28,7 +31,10 @@ from sensorlens.operators import (
     trends,
     validate,
 )
-from sensorlens.plans import loading
+from sensorlens.functions.timecols import month_start
+from sensorlens.plans import loading, refresh, upsert
+from sensorlens.streaming import ingest
+from sensorlens.streaming import rollups as stream_rollups
 from sensorlens.params import Params
 from sensorlens.session import run_dir
 from sensorlens.sources.writers import materialize
@@ -518,3 +524,92 @@ def station_period_average_nested(spark: SparkSession, folder: str) -> DataFrame
 def export_dimension_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Export the five dimensions as CSV and JSON Lines; return stations read back from CSV."""
     return loading.export_dimensions(load_model(spark, folder), run_dir(spark, "dimension_exports"))
+
+
+# --- incremental refresh ---------------------------------------------------------------
+
+PRIOR_AT = "2025-06-01 00:00:00"
+
+
+def _refreshed(spark: SparkSession, folder: str, name: str, bucket_col: str, rollup, bucket_of, buckets, now: str):
+    readings = load_model(spark, folder).readings
+    path = run_dir(spark, name)
+    refresh.write_rollup(rollup(refresh.available_observations(readings, PRIOR_AT)), path, bucket_col)
+    refresh.refresh(spark, path, bucket_col, buckets, refresh.available_observations(readings, now), rollup, bucket_of)
+    return spark.read.parquet(path)
+
+
+def refresh_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily rollup stored at 2025-06-01, then refreshed at 2025-06-08 over 7 days up to 1 hour ago."""
+    now = "2025-06-08 00:00:00"
+    buckets = refresh.day_buckets(now, timedelta(days=7), timedelta(hours=1))
+    out = _refreshed(
+        spark, folder, "refresh_daily_rollup", "day", lambda o: rollups.series_rollup(o, "day"),
+        lambda ts: F.to_date(ts), buckets, now,
+    )
+    return out.select(*rollups.DAILY_COLUMNS)
+
+
+def refresh_monthly_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly rollup stored at 2025-06-01, refreshed at 2025-07-15 over 3 months up to 1 day ago."""
+    now = "2025-07-15 00:00:00"
+    buckets = refresh.month_buckets(now, 3, timedelta(days=1))
+    out = _refreshed(
+        spark, folder, "refresh_monthly_rollup", "month", rollups.monthly_rollup,
+        lambda ts: month_start(ts), buckets, now,
+    )
+    return out.select(*rollups.MONTHLY_COLUMNS)
+
+
+def refresh_municipality_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Municipality rollup stored at 2025-06-01, refreshed at 2025-06-08 like the daily one."""
+    m = load_model(spark, folder)
+    now = "2025-06-08 00:00:00"
+    buckets = refresh.day_buckets(now, timedelta(days=7), timedelta(hours=1))
+    out = _refreshed(
+        spark, folder, "refresh_municipality_rollup", "day",
+        lambda o: rollups.municipality_daily_rollup(o, m.stations, m.municipalities),
+        lambda ts: F.to_date(ts), buckets, now,
+    )
+    return out.select(*rollups.MUNICIPALITY_COLUMNS)
+
+
+# --- streaming ------------------------------------------------------------------------
+
+
+def _feed(folder: str) -> str:
+    # A glob matches the readings table whether it is one file or a folder of files.
+    return f"{folder.rstrip('/')}/readings.parquet*"
+
+
+def _streamed_rollup(spark: SparkSession, folder: str, name: str, spec, columns) -> DataFrame:
+    work = run_dir(spark, name)
+    stream_rollups.start_rollup_stream(spark, _feed(folder), spec, work).awaitTermination()
+    return stream_rollups.read_rollup(spark, work, columns)
+
+
+def stream_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return _streamed_rollup(spark, folder, "stream_daily_rollup", stream_rollups.DAILY, rollups.DAILY_COLUMNS)
+
+
+def stream_monthly_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return _streamed_rollup(spark, folder, "stream_monthly_rollup", stream_rollups.MONTHLY, rollups.MONTHLY_COLUMNS)
+
+
+def stream_municipality_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    m = load_model(spark, folder)
+    spec = stream_rollups.municipality_spec(m.stations, m.municipalities)
+    return _streamed_rollup(spark, folder, "stream_municipality_rollup", spec, rollups.MUNICIPALITY_COLUMNS)
+
+
+def stream_ingest_readings(spark: SparkSession, folder: str) -> DataFrame:
+    work = run_dir(spark, "stream_ingest_readings")
+    ingest.start_ingest_stream(spark, _feed(folder), work).awaitTermination()
+    return ingest.read_ingested(spark, work)
+
+
+def upsert_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the feed's daily batches into a table keyed by reading id; return the final table."""
+    root = run_dir(spark, "upsert_observations")
+    path = upsert.apply_pending(spark, load_model(spark, folder).readings, root)
+    return spark.read.schema(upsert.TABLE).parquet(path)
