@@ -8,16 +8,16 @@ over those (value, count) pairs with ``percentile(value, p, frequency)``.
 A group then costs one row per distinct value, which for readings of a
 fixed resolution is small and bounded whatever the number of rows.
 
-Mean and sample deviation are computed from the same counted pairs with a
-two-pass formula (mean first, then squared deviations), which is
-numerically stable.
+Mean and sample deviation come from Spark's own ``avg`` and
+``stddev_samp``, which combine partial results map-side with a stable
+algorithm; the two per-group results are joined on the group keys.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 COUNT = "_dist_count"
@@ -34,52 +34,39 @@ def distribution_from_counts(
     value: str,
     probs: Sequence[float] = (0.25, 0.5, 0.75),
     names: Sequence[str] = ("q1", "median", "q3"),
-    moments: bool = True,
     mode: bool = False,
     keep_empty: bool = False,
 ) -> DataFrame:
     """Statistics per group from the output of :func:`value_counts`.
 
     Columns: keys, ``rows`` (all rows, null values included), ``n`` (non-null
-    values), min_value, max_value, the percentiles ``probs`` (continuous,
-    linear interpolation) named ``names``; with ``moments`` mean_value and
-    stddev (sample; null for one value); with ``mode`` mode_value (the most
-    frequent value, smallest on ties).  Groups without any non-null value
-    are dropped unless ``keep_empty``.
+    values), min_value, max_value, mean_value, the percentiles ``probs``
+    (continuous, linear interpolation) named ``names``, and with ``mode``
+    mode_value (the most frequent value, smallest on ties).  Groups without
+    any non-null value are dropped unless ``keep_empty``.
     """
     keys = list(keys)
     v = F.col(value)
     c = F.col(COUNT)
     valued = F.when(v.isNotNull(), c)
-    if moments:
-        group = Window.partitionBy(*keys) if keys else Window.partitionBy()
-        mean = F.sum(v * c).over(group) / F.sum(valued).over(group)
-        counted = counted.withColumn("_dist_sq", c * F.pow(v - mean, 2))
     aggs = [
         F.sum(c).alias("rows"),
         F.coalesce(F.sum(valued), F.lit(0)).alias("n"),
         F.min(v).alias("min_value"),
         F.max(v).alias("max_value"),
+        (F.sum(v * c) / F.sum(valued)).alias("mean_value"),
     ]
     if probs:
         aggs.append(F.percentile(v, list(probs), c).alias("_dist_p"))
-    if moments:
-        aggs.append((F.sum(v * c) / F.sum(valued)).alias("mean_value"))
-        aggs.append(F.sum("_dist_sq").alias("_dist_ss"))
     if mode:
         # Most frequent value; ties go to the smallest (the largest -value).
         aggs.append(F.max_by(v, F.struct(valued, -v)).alias("mode_value"))
     out = counted.groupBy(*keys).agg(*aggs)
     if not keep_empty:
         out = out.where(F.col("n") > 0)
-    cols = [F.col(k) for k in keys] + [F.col("rows"), F.col("n"), F.col("min_value"), F.col("max_value")]
+    cols = [F.col(k) for k in keys] + [F.col(x) for x in ("rows", "n", "min_value", "max_value", "mean_value")]
     for i, name in enumerate(names[: len(probs)]):
         cols.append(F.col("_dist_p")[i].alias(name))
-    if moments:
-        cols.append(F.col("mean_value"))
-        cols.append(
-            F.when(F.col("n") > 1, F.sqrt(F.col("_dist_ss") / (F.col("n") - 1))).alias("stddev")
-        )
     if mode:
         cols.append(F.col("mode_value"))
     return out.select(*cols)
@@ -95,7 +82,17 @@ def distribution(
     mode: bool = False,
     keep_empty: bool = False,
 ) -> DataFrame:
-    """:func:`distribution_from_counts` over the raw rows of ``df``."""
-    return distribution_from_counts(
-        value_counts(df, keys, value), keys, value, probs, names, moments, mode, keep_empty
+    """Per group of ``keys`` over the raw rows of ``df``.
+
+    As :func:`distribution_from_counts`; with ``moments`` the mean is Spark's
+    ``avg`` and ``stddev`` the sample deviation (null for one value).
+    """
+    keys = list(keys)
+    stats = distribution_from_counts(value_counts(df, keys, value), keys, value, probs, names, mode, keep_empty)
+    if not moments:
+        return stats
+    moments_df = df.groupBy(*keys).agg(
+        F.avg(value).alias("_avg"), F.stddev_samp(value).alias("stddev")
     )
+    joined = stats.crossJoin(moments_df) if not keys else stats.join(moments_df, keys, "inner")
+    return joined.withColumn("mean_value", F.col("_avg")).drop("_avg")

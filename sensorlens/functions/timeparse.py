@@ -20,41 +20,40 @@ from pyspark.sql import functions as F
 #: English month abbreviations, January to December.
 MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
-TWELVE_HOUR = r"^(\d{4}) ([A-Za-z]{3}) (\d{2}) (\d{2}):(\d{2}):(\d{2}) ([AaPp][Mm])$"
-ISO = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})$"
+TWELVE_HOUR = r"^\d{4} [A-Za-z]{3} \d{2} \d{2}:\d{2}:\d{2} [AaPp][Mm]$"
+ISO = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
 
 
-def _part(text: Column, pattern: str, i: int) -> Column:
-    return F.regexp_extract(text, pattern, i)
+def _int(text: Column, pos: int, length: int) -> Column:
+    return F.substring(text, pos, length).cast("int")
 
 
 def parse_observation_time(text: Column) -> Column:
-    """The wall-clock time in ``text``, or null when it is null or not a valid time."""
-    month_of = F.create_map(*[x for i, m in enumerate(MONTHS) for x in (F.lit(m), F.lit(i + 1))])
+    """The wall-clock time in ``text``, or null when it is null or not a valid time.
 
-    t12 = text.rlike(TWELVE_HOUR)
-    hour12 = _part(text, TWELVE_HOUR, 4).cast("int")
-    pm = F.upper(_part(text, TWELVE_HOUR, 7)) == F.lit("PM")
-    hour24 = F.when((hour12 < 1) | (hour12 > 12), F.lit(None).cast("int")).otherwise(
-        F.when(hour12 == 12, F.when(pm, F.lit(12)).otherwise(F.lit(0))).otherwise(
-            F.when(pm, hour12 + 12).otherwise(hour12)
-        )
+    Both forms are fixed-width, so after one pattern check per form the parts
+    are plain substrings.
+    """
+    month_of = F.create_map(*[x for i, m in enumerate(MONTHS) for x in (F.lit(m), F.lit(i + 1))])
+    # 'YYYY Mon DD hh:mm:ss AM': year 1-4, month 6-8, day 10-11, hour 13-14, minute 16-17, second 19-20, AM/PM 22-23.
+    hour12 = _int(text, 13, 2)
+    pm = F.upper(F.substring(text, 22, 2)) == F.lit("PM")
+    hour24 = (
+        F.when((hour12 < 1) | (hour12 > 12), F.lit(None).cast("int"))
+        .when(hour12 == 12, F.when(pm, F.lit(12)).otherwise(F.lit(0)))
+        .when(pm, hour12 + 12)
+        .otherwise(hour12)
     )
     from_12h = F.try_make_timestamp_ntz(
-        _part(text, TWELVE_HOUR, 1).cast("int"),
-        F.try_element_at(month_of, F.lower(_part(text, TWELVE_HOUR, 2))),
-        _part(text, TWELVE_HOUR, 3).cast("int"),
+        _int(text, 1, 4),
+        F.try_element_at(month_of, F.lower(F.substring(text, 6, 3))),
+        _int(text, 10, 2),
         hour24,
-        _part(text, TWELVE_HOUR, 5).cast("int"),
-        _part(text, TWELVE_HOUR, 6).cast("decimal(8,6)"),
+        _int(text, 16, 2),
+        _int(text, 19, 2),
     )
-    iso = text.rlike(ISO)
+    # 'YYYY-MM-DDTHH:MM:SS': year 1-4, month 6-7, day 9-10, hour 12-13, minute 15-16, second 18-19.
     from_iso = F.try_make_timestamp_ntz(
-        _part(text, ISO, 1).cast("int"),
-        _part(text, ISO, 2).cast("int"),
-        _part(text, ISO, 3).cast("int"),
-        _part(text, ISO, 4).cast("int"),
-        _part(text, ISO, 5).cast("int"),
-        _part(text, ISO, 6).cast("decimal(8,6)"),
+        _int(text, 1, 4), _int(text, 6, 2), _int(text, 9, 2), _int(text, 12, 2), _int(text, 15, 2), _int(text, 18, 2)
     )
-    return F.when(t12, from_12h).when(iso, from_iso)
+    return F.when(text.rlike(TWELVE_HOUR), from_12h).when(text.rlike(ISO), from_iso)

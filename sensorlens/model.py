@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from sensorlens.functions.parallel import spread
+
 DEPARTMENTS = T.StructType(
     [
         T.StructField("department_id", T.IntegerType()),
@@ -100,9 +102,18 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+#: Exports whose rows are parsed with CPU-heavy expressions (text times, JSON bodies).
+PARSED_TABLES = {"raw_export", "doc_exports"}
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one model table stored as ``<folder>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    """Read one model table stored as ``<folder>/<name>.parquet`` with its declared schema.
+
+    Exports that are parsed row by row are spread over the cores first when
+    they scan as fewer tasks (see :func:`sensorlens.functions.parallel.spread`).
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    return spread(df) if name in PARSED_TABLES else df
 
 
 def observations(readings: DataFrame) -> DataFrame:

@@ -196,27 +196,31 @@ def build_observations(raw: DataFrame) -> DataFrame:
 
 
 def load_reconciliation(raw: DataFrame) -> DataFrame:
-    """One row reconciling the load: raw = kept + surplus + rejected."""
+    """One row reconciling the load: raw = kept + surplus + rejected.
+
+    One pass: rows are counted per (loaded key, status), which also
+    deduplicates the loaded keys, and the counts are summed.
+    """
     status = with_load_status(raw)
     rejected = F.col("reject_reason").isNotNull()
-    counts = status.agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count(F.when(rejected, 1)).alias("rejected_rows"),
-        F.count(F.when(rejected & F.col("observed_at").isNotNull() & F.col("parsed_at").isNull(), 1)).alias("bad_time_rows"),
-        F.count(F.when(rejected & F.col("observed_at").isNull(), 1)).alias("null_time_rows"),
-        F.count(F.when(~rejected, 1)).alias("_loaded"),
+    keyed = status.select(
+        F.when(~rejected, F.struct("station_code", "sensor_code", "parsed_at", "observed_value", "unit")).alias("_key"),
+        rejected.alias("_rejected"),
+        (rejected & F.col("observed_at").isNotNull() & F.col("parsed_at").isNull()).alias("_bad_time"),
+        (rejected & F.col("observed_at").isNull()).alias("_null_time"),
     )
-    kept = (
-        status.where(~rejected)
-        .select("station_code", "sensor_code", "parsed_at", "observed_value", "unit")
-        .distinct()
-        .agg(F.count(F.lit(1)).alias("kept_rows"))
+    per_key = keyed.groupBy("_key", "_rejected", "_bad_time", "_null_time").agg(F.count(F.lit(1)).alias("_n"))
+    c = F.col("_n")
+    out = per_key.agg(
+        F.sum(c).alias("raw_rows"),
+        F.sum(F.when(F.col("_rejected"), c).otherwise(0)).alias("rejected_rows"),
+        F.sum(F.when(F.col("_bad_time"), c).otherwise(0)).alias("bad_time_rows"),
+        F.sum(F.when(F.col("_null_time"), c).otherwise(0)).alias("null_time_rows"),
+        F.count(F.when(~F.col("_rejected"), 1)).alias("kept_rows"),
+        F.sum(F.when(~F.col("_rejected"), c).otherwise(0)).alias("_loaded"),
     )
-    return counts.crossJoin(kept).select(
-        "raw_rows",
-        "rejected_rows",
-        "bad_time_rows",
-        "null_time_rows",
-        "kept_rows",
-        (F.col("_loaded") - F.col("kept_rows")).alias("surplus_rows"),
+    return out.select(
+        *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in
+          ["raw_rows", "rejected_rows", "bad_time_rows", "null_time_rows", "kept_rows"]],
+        F.coalesce(F.col("_loaded") - F.col("kept_rows"), F.lit(0)).cast("bigint").alias("surplus_rows"),
     )
