@@ -64,26 +64,37 @@ def with_previous(
 
     Rows are ordered within ``keys`` by ``order``, whose first key must be
     ``time_col`` ascending.  ``order`` should be total, or ties are broken
-    arbitrarily.  The first row of a group gets nulls.  ``keys`` and
-    ``time_col`` must be non-null.
+    arbitrarily.  The first row of a group gets nulls.  Rows with a null
+    key or time are left out.
     """
     sort_keys = _keys(order)
     if sort_keys[0].name != time_col:
         raise ValueError("the first sort key must be the time column")
     keys = list(keys)
     day_keys = keys + [_DAY]
-    dated = df.withColumn(_DAY, F.to_date(F.col(time_col)))
+    # Rows with a null key or time have no place in a sequence.  Filtering them
+    # once, before the two branches below, gives both branches the same plan,
+    # so the input is computed once and its shuffle reused by the second branch.
+    present = F.col(time_col).isNotNull()
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    dated = df.where(present).withColumn(_DAY, F.to_date(F.col(time_col)))
 
     in_day = Window.partitionBy(*day_keys).orderBy(*[k.window_column() for k in sort_keys])
     paired = dated.withColumn(_RN, F.row_number().over(in_day))
     for c in carry:
         paired = paired.withColumn(prefix + c, F.lag(F.col(c)).over(in_day))
 
-    # Last row of each (group, day): max_by over a struct that sorts like the window.
-    sort_struct = F.struct(*[f for i, k in enumerate(sort_keys) for f in k.struct_fields(i)])
-    last_of_day = dated.groupBy(*day_keys).agg(
-        F.max_by(F.struct(*[F.col(c) for c in carry]), sort_struct).alias(_LAST)
-    )
+    # Last row of each (group, day).  Time leads the order, so when only the
+    # time is carried the last row's time is the day's maximum, which a hash
+    # aggregate finds; other columns need max_by over a struct that sorts
+    # like the window.
+    if set(carry) == {time_col}:
+        last = F.struct(F.max(F.col(time_col)).alias(time_col))
+    else:
+        sort_struct = F.struct(*[f for i, k in enumerate(sort_keys) for f in k.struct_fields(i)])
+        last = F.max_by(F.struct(*[F.col(c) for c in carry]), sort_struct)
+    last_of_day = dated.groupBy(*day_keys).agg(last.alias(_LAST))
     by_day = Window.partitionBy(*keys).orderBy(F.col(_DAY))
     prev_day_last = last_of_day.select(
         *day_keys, F.lag(F.col(_LAST)).over(by_day).alias(_PREV_LAST)

@@ -36,11 +36,13 @@ def with_chunk(obs: DataFrame, days: int = CHUNK_DAYS) -> DataFrame:
 def write_time_partitioned(obs: DataFrame, path: str, days: int = CHUNK_DAYS) -> None:
     """Write observations partitioned by their ``days``-wide chunk.
 
-    Rows are clustered by chunk before writing, so each chunk gets few files.
+    Rows are range-partitioned by chunk and then series and time before
+    writing: each chunk gets few files, and a chunk holding a large share of
+    the rows is still split over several tasks.
     """
     (
         with_chunk(obs, days)
-        .repartition(CHUNK)
+        .repartitionByRange(CHUNK, "station_id", "sensor_id", "observed_at")
         .sortWithinPartitions(CHUNK, "station_id", "sensor_id", "observed_at")
         .write.mode("overwrite")
         .partitionBy(CHUNK)

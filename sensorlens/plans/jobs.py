@@ -39,6 +39,20 @@ from sensorlens.params import Params
 from sensorlens.session import run_dir
 from sensorlens.sources.writers import materialize
 
+#: Columns naming one series (a sensor at a station).
+SERIES = ["station_id", "sensor_id"]
+
+
+def _stored_observations(spark: SparkSession, m, job: str) -> DataFrame:
+    """The observations of ``m``, written once to the run folder and read back.
+
+    Jobs that feed the observations to several detectors use this, so the
+    deduplicating shuffle over the whole feed runs once instead of once per
+    detector (each branch pushes its own filters below the distinct, which
+    keeps Spark from reusing the exchange on its own).
+    """
+    return materialize(m.observations, run_dir(spark, f"{job}_observations"))
+
 # --- outliers -----------------------------------------------------------------
 
 
@@ -72,7 +86,7 @@ def zscore_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def outlier_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     m = load_model(spark, folder)
-    obs = m.observations
+    obs = _stored_observations(spark, m, "outlier_breakdown")
     return outliers.outlier_breakdown(
         obs,
         outliers.range_outliers(obs, m.stations, m.sensors, ordered=False),
@@ -82,7 +96,7 @@ def outlier_breakdown(spark: SparkSession, folder: str) -> DataFrame:
 
 def outliers_by_method(spark: SparkSession, folder: str) -> DataFrame:
     m = load_model(spark, folder)
-    obs = m.observations
+    obs = _stored_observations(spark, m, "outliers_by_method")
     return outliers.outliers_by_method(
         outliers.range_outliers(obs, m.stations, m.sensors, ordered=False),
         outliers.series_iqr_outliers(obs, m.stations, m.sensors),
@@ -267,7 +281,7 @@ def monthly_zone_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_series_rollup(spark: SparkSession, folder: str) -> DataFrame:
     result = rollups.series_rollup(load_model(spark, folder).observations, "day")
-    return materialize(result, run_dir(spark, "daily_series_rollup"), partition_by=["day"])
+    return materialize(result, run_dir(spark, "daily_series_rollup"), cluster_by=["day", *SERIES])
 
 
 def hourly_series_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -276,13 +290,13 @@ def hourly_series_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_series_rollup(spark: SparkSession, folder: str) -> DataFrame:
     result = rollups.monthly_rollup(load_model(spark, folder).observations)
-    return materialize(result, run_dir(spark, "monthly_series_rollup"), partition_by=["month"])
+    return materialize(result, run_dir(spark, "monthly_series_rollup"), cluster_by=["month", *SERIES])
 
 
 def municipality_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
     m = load_model(spark, folder)
     result = rollups.municipality_daily_rollup(m.observations, m.stations, m.municipalities)
-    return materialize(result, run_dir(spark, "municipality_daily_rollup"), partition_by=["day"])
+    return materialize(result, run_dir(spark, "municipality_daily_rollup"), cluster_by=["day", "municipality_id"])
 
 
 def latest_monthly_rollups(spark: SparkSession, folder: str) -> DataFrame:
@@ -292,13 +306,23 @@ def latest_monthly_rollups(spark: SparkSession, folder: str) -> DataFrame:
 # --- quality ----------------------------------------------------------------------
 
 
-def _scores(spark: SparkSession, folder: str, params: Params = Params()) -> tuple:
+def _scores(spark: SparkSession, folder: str, params: Params = Params(), store: bool = False) -> tuple:
+    """The detector outputs and station scores; ``store`` writes each detector output once.
+
+    Storing pays off when the detector outputs are read again besides the
+    scores, as in the audit report.
+    """
     m = load_model(spark, folder)
-    obs = m.observations
+    obs = _stored_observations(spark, m, "quality_scores")
     gaps = completeness.find_gaps(obs, params.gap_hours)
     range_rows = outliers.range_outliers(obs, m.stations, m.sensors, params, ordered=False)
     stat_rows = outliers.series_iqr_outliers(obs, m.stations, m.sensors, params.iqr_k)
     near = duplicates.near_duplicates(obs, params.near_duplicate_minutes)
+    if store:
+        gaps = materialize(gaps, run_dir(spark, "quality_gaps"))
+        range_rows = materialize(range_rows, run_dir(spark, "quality_range_outliers"))
+        stat_rows = materialize(stat_rows, run_dir(spark, "quality_statistical_outliers"))
+        near = materialize(near, run_dir(spark, "quality_near_duplicates"))
     scores = quality.station_quality(obs, m.stations, m.municipalities, gaps, range_rows, stat_rows, near)
     return m, obs, gaps, range_rows, stat_rows, near, scores
 
@@ -322,7 +346,7 @@ def quality_by_municipality(spark: SparkSession, folder: str) -> DataFrame:
 
 def sensor_problems(spark: SparkSession, folder: str) -> DataFrame:
     m = load_model(spark, folder)
-    obs = m.observations
+    obs = _stored_observations(spark, m, "sensor_problems")
     return quality.sensor_problems(
         obs,
         m.sensors,
@@ -334,7 +358,7 @@ def sensor_problems(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     params = Params()
-    m, obs, gaps, range_rows, stat_rows, near, scores = _scores(spark, folder, params)
+    m, obs, gaps, range_rows, stat_rows, near, scores = _scores(spark, folder, params, store=True)
     return quality.quality_report(
         obs,
         m.stations,

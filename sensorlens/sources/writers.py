@@ -7,11 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
-def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()
+) -> DataFrame:
     """Store ``df`` as Parquet at ``path``, replacing earlier contents, and read it back.
 
     Reading back cuts the lineage: later steps start from the stored files.
+
+    ``cluster_by`` range-partitions the rows on those columns first.  With
+    ``partition_by`` the range key is the partition columns followed by
+    ``cluster_by``, so each task writes a few neighbouring partitions while a
+    large partition is still split over several tasks.  Without it the rows
+    are also sorted within each file, so the Parquet min/max statistics let a
+    filter on the leading column skip whole files and row groups.
     """
+    if partition_by:
+        df = df.repartitionByRange(*partition_by, *cluster_by)
+    elif cluster_by:
+        df = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
