@@ -89,14 +89,16 @@ def compact(
     Old chunks are clustered by series with the newest time first and
     written zstd-compressed; newer chunks are copied unchanged.  A
     ``compacted`` column records which chunks were rewritten.  Rows are
-    never changed.
+    never changed.  The rows are range-partitioned on the same order they
+    are sorted in, so a chunk gets few files yet a large chunk is still
+    written by several tasks.
     """
     table = spark.read.schema(PARTITIONED).parquet(path)
     horizon = ntz(now) - F.expr(f"INTERVAL {older_than_days} DAYS")
     is_old = _chunk_end(days) <= horizon
     marked = table.withColumn("compacted", is_old)
     (
-        marked.repartition(CHUNK)
+        marked.repartitionByRange(CHUNK, "station_id", "sensor_id", F.col("observed_at").desc())
         .sortWithinPartitions(CHUNK, "station_id", "sensor_id", F.col("observed_at").desc())
         .select(*[f.name for f in COMPACTED.fields])
         .write.mode("overwrite")
