@@ -120,9 +120,12 @@ def read_observation_documents(doc_exports: DataFrame) -> DataFrame:
     )
 
 
-def _field_rules(field: str) -> list[Column]:
-    """Type and range rules for one present field, as nullable rule texts."""
-    t = field_type(field)
+def _type_column(field: str) -> str:
+    return f"_type_{field}"
+
+
+def _field_rules(field: str, t: Column) -> list[Column]:
+    """Type and range rules for one present field, as nullable rule texts; ``t`` is its JSON type."""
     rules = []
     if field in ID_FIELDS:
         ok = t == F.lit(_OID_TYPE)
@@ -159,19 +162,32 @@ def violations(docs: DataFrame) -> DataFrame:
     missing = F.transform(F.array_except(allowed, keys), lambda f: F.concat(F.lit("missing:"), f))
     extra = F.transform(F.array_except(keys, allowed), lambda f: F.concat(F.lit("extra:"), f))
     all_fields = sorted({f for fields in ALLOWED_FIELDS.values() for f in fields})
+    # Each field's JSON type is computed once, in its own column, and every
+    # rule reads that column: the rule expressions would otherwise repeat the
+    # costly type inference many times per document.
+    docs = docs.select("*", *[field_type(f).alias(_type_column(f)) for f in all_fields])
     typed = []
     for field in all_fields:
         in_collection = F.array_contains(allowed, F.lit(field))
-        for rule in _field_rules(field):
+        for rule in _field_rules(field, F.col(_type_column(field))):
             typed.append(F.when(in_collection, rule))
     checked = F.array_compact(F.array(*typed))
-    return docs.withColumn("rules", F.concat(missing, extra, checked))
+    return docs.withColumn("rules", F.concat(missing, extra, checked)).drop(
+        *[_type_column(f) for f in all_fields]
+    )
 
 
 def validate_documents(doc_exports: DataFrame) -> DataFrame:
-    """One row per document and broken rule: (collection, doc_id, rule)."""
-    return violations(doc_exports).select(
-        "collection", unwrapped_id("_id").alias("doc_id"), F.explode("rules").alias("rule")
+    """One row per document and broken rule: (collection, doc_id, rule).
+
+    ``explode_outer`` plus a null filter, rather than ``explode``: the
+    non-empty-array filter Spark infers from ``explode`` would be pushed
+    below the parse into the scan, evaluating every rule twice per document.
+    """
+    return (
+        violations(doc_exports)
+        .select("collection", unwrapped_id("_id").alias("doc_id"), F.explode_outer("rules").alias("rule"))
+        .where(F.col("rule").isNotNull())
     )
 
 
