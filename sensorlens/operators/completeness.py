@@ -150,7 +150,11 @@ def series_steps(obs: DataFrame, keys=tuple(SERIES)) -> DataFrame:
 
 def find_gaps(obs: DataFrame, hours: float = 3.0, start: str | None = None, end: str | None = None) -> DataFrame:
     """Consecutive readings of a series strictly more than ``hours`` apart."""
-    steps = series_steps(_bounded(obs, start, end))
+    return gaps_from_steps(series_steps(_bounded(obs, start, end)), hours)
+
+
+def gaps_from_steps(steps: DataFrame, hours: float = 3.0) -> DataFrame:
+    """:func:`find_gaps` over the output of :func:`series_steps`, for reusing stored steps."""
     return steps.where(F.col("minutes") > F.lit(hours * 60.0)).select(
         "station_id",
         "sensor_id",
@@ -181,7 +185,11 @@ def gap_summary(gaps: DataFrame, stations: DataFrame, municipalities: DataFrame)
 
 def intervals(obs: DataFrame, max_minutes: float = 180.0) -> DataFrame:
     """Minutes between consecutive observations of each series, kept when in (0, max_minutes]."""
-    steps = series_steps(obs)
+    return intervals_from_steps(series_steps(obs), max_minutes)
+
+
+def intervals_from_steps(steps: DataFrame, max_minutes: float = 180.0) -> DataFrame:
+    """:func:`intervals` over the output of :func:`series_steps`, for reusing stored steps."""
     return steps.where((F.col("minutes") > 0) & (F.col("minutes") <= F.lit(max_minutes)))
 
 

@@ -310,7 +310,9 @@ def _scores(spark: SparkSession, folder: str, params: Params = Params(), store:
     """The detector outputs and station scores; ``store`` writes each detector output once.
 
     Storing pays off when the detector outputs are read again besides the
-    scores, as in the audit report.
+    scores, as in the audit report.  With ``store`` the consecutive-reading
+    steps are stored too (else ``steps`` is None): gaps and cadence are both
+    filters of them, so the readings are paired once.
     """
     m = load_model(spark, folder)
     obs = _stored_observations(spark, m, "quality_scores")
@@ -318,13 +320,15 @@ def _scores(spark: SparkSession, folder: str, params: Params = Params(), store:
     range_rows = outliers.range_outliers(obs, m.stations, m.sensors, params, ordered=False)
     stat_rows = outliers.series_iqr_outliers(obs, m.stations, m.sensors, params.iqr_k)
     near = duplicates.near_duplicates(obs, params.near_duplicate_minutes)
+    steps = None
     if store:
-        gaps = materialize(gaps, run_dir(spark, "quality_gaps"))
+        steps = materialize(completeness.series_steps(obs), run_dir(spark, "quality_steps"))
+        gaps = materialize(completeness.gaps_from_steps(steps, params.gap_hours), run_dir(spark, "quality_gaps"))
         range_rows = materialize(range_rows, run_dir(spark, "quality_range_outliers"))
         stat_rows = materialize(stat_rows, run_dir(spark, "quality_statistical_outliers"))
         near = materialize(near, run_dir(spark, "quality_near_duplicates"))
     scores = quality.station_quality(obs, m.stations, m.municipalities, gaps, range_rows, stat_rows, near)
-    return m, obs, gaps, range_rows, stat_rows, near, scores
+    return m, obs, gaps, range_rows, stat_rows, near, steps, scores
 
 
 def station_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -358,13 +362,13 @@ def sensor_problems(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     params = Params()
-    m, obs, gaps, range_rows, stat_rows, near, scores = _scores(spark, folder, params, store=True)
+    m, obs, gaps, range_rows, stat_rows, near, steps, scores = _scores(spark, folder, params, store=True)
     return quality.quality_report(
         obs,
         m.stations,
         m.sensors,
         gaps,
-        completeness.intervals(obs, params.max_interval_minutes),
+        completeness.intervals_from_steps(steps, params.max_interval_minutes),
         range_rows,
         stat_rows,
         duplicates.exact_duplicates(m.readings),
