@@ -23,10 +23,47 @@ RECOMMENDED_CONF = {
 }
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply :data:`RECOMMENDED_CONF` to a running session."""
+#: Target bytes of one shuffle partition.  Adaptive execution coalesces
+#: small partitions toward it and splits skewed join partitions around it.
+PARTITION_BYTES = 512 * 1024 * 1024
+
+
+def input_bytes(spark: SparkSession, *paths: str) -> int:
+    """Total stored bytes under ``paths``, from file-system metadata (no data is read)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        total += path.getFileSystem(conf).getContentSummary(path).getLength()
+    return total
+
+
+def shuffle_partitions_for(spark: SparkSession, size: int, partition_bytes: int = PARTITION_BYTES) -> int:
+    """Shuffle partitions so that ``size`` input bytes give about ``partition_bytes`` each.
+
+    Never fewer than the cluster's default parallelism, so every core has work.
+    """
+    return max(spark.sparkContext.defaultParallelism, -(-size // partition_bytes))
+
+
+def configure(
+    spark: SparkSession, input_size: int | None = None, partition_bytes: int = PARTITION_BYTES
+) -> SparkSession:
+    """Apply :data:`RECOMMENDED_CONF` to a running session.
+
+    With ``input_size`` (bytes, e.g. from :func:`input_bytes` over the feed)
+    the shuffle is sized for it: ``spark.sql.shuffle.partitions`` gives about
+    ``partition_bytes`` per partition before any reduction, and adaptive
+    execution coalesces the partitions of the smaller, aggregated stages.
+    """
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(partition_bytes))
+    if input_size is not None:
+        spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions_for(spark, input_size, partition_bytes)))
+        # Coalesce toward partition_bytes rather than toward one partition per core.
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
     return spark
 
 

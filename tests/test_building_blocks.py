@@ -132,3 +132,14 @@ def test_ingest_keeps_first_delivery_once(spark, tmp_path):
     assert got.count() == df.drop("loaded_at").distinct().count()
     first = {r.reading_id: r.first_loaded_at for r in got.collect()}
     assert first[6] == rows[6][6]
+
+
+def test_shuffle_sizing_follows_the_input(spark, sf001):
+    from sensorlens.session import input_bytes, shuffle_partitions_for
+
+    size = input_bytes(spark, f"{sf001}/readings.parquet", f"{sf001}/stations.parquet")
+    assert size > 0
+    cores = spark.sparkContext.defaultParallelism
+    assert shuffle_partitions_for(spark, size) == cores
+    assert shuffle_partitions_for(spark, 100 * 10**12) == -(-100 * 10**12 // (512 * 1024 * 1024))
+    assert shuffle_partitions_for(spark, 10 * 1024**3, partition_bytes=1024**3) == max(cores, 10)
