@@ -29,6 +29,17 @@ def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
     return df
 
 
+def broadcast_computed(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """:func:`maybe_broadcast` for a side that is computed, e.g. aggregated from a fact table.
+
+    The side is checkpointed first (to the session's shared checkpoint
+    folder), so the size check and the join both read the stored rows; a
+    plain check would compute the aggregate twice, once for the count and
+    once for the join.
+    """
+    return maybe_broadcast(df.checkpoint(eager=True), max_rows)
+
+
 def join_dimension(
     facts: DataFrame,
     dim: DataFrame,

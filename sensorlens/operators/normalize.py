@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlens.functions.joins import maybe_broadcast
+from sensorlens.functions.joins import broadcast_computed
 from sensorlens.functions.timeparse import parse_observation_time
 
 OBS_KEY = ["station_id", "sensor_id", "observed_at", "value", "unit"]
@@ -93,9 +93,9 @@ def derive_municipalities(raw: DataFrame) -> DataFrame:
         .distinct()
     )
     joined = (
-        triples.join(maybe_broadcast(muni.select(F.col("_key").alias("_mk"), "municipality_name")), "_mk")
-        .join(maybe_broadcast(deps.select(F.col("_key").alias("_dk"), "department_id", "department_name")), "_dk")
-        .join(maybe_broadcast(zones.select(F.col("_key").alias("_zk"), "zone_id", "zone_name")), "_zk")
+        triples.join(broadcast_computed(muni.select(F.col("_key").alias("_mk"), "municipality_name")), "_mk")
+        .join(broadcast_computed(deps.select(F.col("_key").alias("_dk"), "department_id", "department_name")), "_dk")
+        .join(broadcast_computed(zones.select(F.col("_key").alias("_zk"), "zone_id", "zone_name")), "_zk")
     )
     ids = F.row_number().over(Window.orderBy("zone_id", "municipality_name", "department_id")).cast("int")
     return joined.select(
@@ -128,7 +128,7 @@ def derive_stations(raw: DataFrame) -> DataFrame:
         "longitude",
     )
     distinct = (
-        rows.join(maybe_broadcast(muni.select("_key", "_canon")), "_key")
+        rows.join(broadcast_computed(muni.select("_key", "_canon")), "_key")
         .select("station_id", "station_name", F.col("_canon").alias("municipality_name"), "latitude", "longitude")
         .distinct()
     )
@@ -161,9 +161,9 @@ def attach_keys(raw: DataFrame) -> DataFrame:
         F.lower("municipality_name").alias("_mk"),
     )
     return (
-        keyed.join(maybe_broadcast(deps.select(F.col("_key").alias("_dk"), "department_id")), "_dk", "left")
-        .join(maybe_broadcast(zones.select(F.col("_key").alias("_zk"), "zone_id")), "_zk", "left")
-        .join(maybe_broadcast(munis.select("_mk", "_dk", "_zk", "municipality_id")), ["_mk", "_dk", "_zk"], "left")
+        keyed.join(broadcast_computed(deps.select(F.col("_key").alias("_dk"), "department_id")), "_dk", "left")
+        .join(broadcast_computed(zones.select(F.col("_key").alias("_zk"), "zone_id")), "_zk", "left")
+        .join(broadcast_computed(munis.select("_mk", "_dk", "_zk", "municipality_id")), ["_mk", "_dk", "_zk"], "left")
         .select(
             "station_code",
             "observed_at_text",
