@@ -55,12 +55,13 @@ def configure(
     With ``input_size`` (bytes, e.g. from :func:`input_bytes` over the feed)
     the shuffle is sized for it: ``spark.sql.shuffle.partitions`` gives about
     ``partition_bytes`` per partition before any reduction, and adaptive
-    execution coalesces the partitions of the smaller, aggregated stages.
+    execution coalesces the partitions of the smaller, aggregated stages
+    toward that size.  Without it the session's own sizing is kept.
     """
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
-    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(partition_bytes))
     if input_size is not None:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(partition_bytes))
         spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions_for(spark, input_size, partition_bytes)))
         # Coalesce toward partition_bytes rather than toward one partition per core.
         spark.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
