@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlens.model import load_model
-from sensorlens.operators import completeness, documents
+from sensorlens.operators import completeness, documents, duplicates, outliers, rollups
 from sensorlens.plans import jobs
 
 
@@ -254,3 +254,31 @@ def test_nested_period_average_equals_the_flat_one(spark, sf001):
     assert len(nested) > 0
     pd.testing.assert_frame_equal(flat, nested, check_dtype=False)
     assert _pdf(jobs.station_period_average_nested(spark, sf001)).equals(nested)
+
+
+def test_raw_rows_are_kept_surplus_or_rejected(spark, sf001, odd):
+    for folder in (sf001, odd):
+        r = _pdf(jobs.load_reconciliation(spark, folder)).iloc[0]
+        assert r["raw_rows"] == r["kept_rows"] + r["surplus_rows"] + r["rejected_rows"]
+        assert r["rejected_rows"] >= r["bad_time_rows"] + r["null_time_rows"]
+
+
+@pytest.mark.parametrize("parts", [1, 7])
+def test_repartitioning_changes_no_result(spark, odd, parts):
+    m = load_model(spark, odd)
+    base = m.observations
+    moved = base.repartition(parts)
+    cases = [
+        lambda obs: duplicates.near_duplicates(obs),
+        lambda obs: completeness.find_gaps(obs),
+        lambda obs: rollups.series_rollup(obs, "day"),
+        lambda obs: rollups.monthly_rollup(obs),
+        lambda obs: outliers.monthly_iqr_outliers(obs, m.stations, m.sensors),
+    ]
+    for make in cases:
+        a = _pdf(make(base))
+        b = _pdf(make(moved))
+        cols = list(a.columns)
+        a = a.sort_values(cols).reset_index(drop=True)
+        b = b.sort_values(cols).reset_index(drop=True)
+        pd.testing.assert_frame_equal(a, b)
