@@ -44,7 +44,7 @@ def write_time_partitioned(obs: DataFrame, path: str, days: int = CHUNK_DAYS) ->
         with_chunk(obs, days)
         .repartitionByRange(CHUNK, "station_id", "sensor_id", "observed_at")
         .sortWithinPartitions(CHUNK, "station_id", "sensor_id", "observed_at")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy(CHUNK)
         .parquet(path)
     )
@@ -101,7 +101,7 @@ def compact(
         marked.repartitionByRange(CHUNK, "station_id", "sensor_id", F.col("observed_at").desc())
         .sortWithinPartitions(CHUNK, "station_id", "sensor_id", F.col("observed_at").desc())
         .select(*[f.name for f in COMPACTED.fields])
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("compression", "zstd")
         .partitionBy(CHUNK)
         .parquet(out)
@@ -118,7 +118,7 @@ def apply_retention(
     """
     table = spark.read.schema(schema).parquet(path)
     kept = table.where(_chunk_end(days) > ntz(cutoff))
-    kept.write.mode("overwrite").partitionBy(CHUNK).parquet(out)
+    kept.write.mode("errorifexists").partitionBy(CHUNK).parquet(out)
 
 
 def partition_inventory(spark: SparkSession, path: str, days: int = CHUNK_DAYS) -> DataFrame:

@@ -440,7 +440,7 @@ def load_observations(spark: SparkSession, folder: str) -> DataFrame:
 def parse_observation_times(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw row with its parsed time; rejected rows are also written to a quarantine."""
     parsed = normalize.parse_times(_raw(spark, folder))
-    parsed.where("rejected").write.mode("overwrite").parquet(run_dir(spark, "time_quarantine"))
+    parsed.where("rejected").write.mode("errorifexists").parquet(run_dir(spark, "time_quarantine"))
     return parsed
 
 
@@ -507,7 +507,7 @@ def remap_document_keys(spark: SparkSession, folder: str) -> DataFrame:
     """New ids for legacy zone and sensor documents; the rewritten documents are stored."""
     docs = _docs(spark, folder)
     mapping = materialize(documents.remap_keys(docs), run_dir(spark, "legacy_key_map"))
-    documents.rewrite_legacy_documents(docs, mapping).write.mode("overwrite").parquet(
+    documents.rewrite_legacy_documents(docs, mapping).write.mode("errorifexists").parquet(
         run_dir(spark, "migrated_documents")
     )
     return mapping
@@ -523,7 +523,7 @@ def validate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def _measurements(spark: SparkSession, folder: str) -> DataFrame:
     measurements, rejects = documents.build_measurements(_docs(spark, folder))
-    rejects.write.mode("overwrite").parquet(run_dir(spark, "measurement_rejects"))
+    rejects.write.mode("errorifexists").parquet(run_dir(spark, "measurement_rejects"))
     return materialize(measurements, run_dir(spark, "measurements"))
 
 
@@ -536,7 +536,7 @@ def observation_documents(spark: SparkSession, folder: str) -> DataFrame:
     m = load_model(spark, folder)
     docs = documents.observation_documents(m.observations, m.stations, m.sensors)
     path = run_dir(spark, "observation_documents")
-    docs.write.mode("overwrite").json(path)
+    docs.write.mode("errorifexists").json(path)
     return spark.read.schema(docs.schema).json(path)
 
 

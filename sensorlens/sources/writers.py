@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 def materialize(
     df: DataFrame, path: str, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Store ``df`` as Parquet at ``path``, replacing earlier contents, and read it back.
+    """Store ``df`` as Parquet in the new folder ``path`` and read it back.
+
+    ``path`` must not exist yet; nothing already stored is replaced.
 
     Reading back cuts the lineage: later steps start from the stored files.
 
@@ -25,7 +27,7 @@ def materialize(
         df = df.repartitionByRange(*partition_by, *cluster_by)
     elif cluster_by:
         df = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -37,7 +39,7 @@ def materialize(
 def export_csv(df: DataFrame, path: str) -> None:
     """UTF-8 CSV with a header, ';' as separator and '.' as decimal point."""
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("header", True)
         .option("sep", ";")
         .option("encoding", "UTF-8")
@@ -48,7 +50,7 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 def export_json(df: DataFrame, path: str) -> None:
     """JSON Lines, one object per line (splittable, unlike one JSON array)."""
-    df.write.mode("overwrite").option("encoding", "UTF-8").json(path)
+    df.write.mode("errorifexists").option("encoding", "UTF-8").json(path)
 
 
 def export_table(df: DataFrame, path: str, fmt: str) -> None:
