@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlens.llm import licences, mixing, repetition, sharding, simhash
+from sensorlens.llm import licences, mixing, packing, repetition, scoring, sharding, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,3 +62,22 @@ def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document states, with the sentences that show them."""
     scanned = licences.scan(_table(spark, folder, "documents").select("doc_id", "text"))
     return scanned.select("doc.doc_id", "licences", "sentence_ids")
+
+
+def _vocabulary(folder: str | None) -> str:
+    """The vocabulary with word ends, in the folder of vocabulary files, by default the one in TOKENIZER_DIR."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def text_scores(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """The log10 probability of each document under a model learned from four fifths of them."""
+    learn = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 != 1
+    return scoring.score(_table(spark, folder, "documents"), _vocabulary(tokenizers), learn)
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each part of each document lies in training sequences of 2048 tokens, with a digest of its ids."""
+    packed = packing.pack(_table(spark, folder, "documents").select("doc_id", "text"), _vocabulary(tokenizers))
+    return packed.select(
+        "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )

@@ -1,8 +1,8 @@
 """Licences that documents state, recognised sentence by sentence.
 
 A text is cut into sentences, and each is normalised to lower-case words and
-numbers.  A sentence that belongs to a known licence gets its identifier; all
-others get none.  A licence is found where its rule's identifiers stand one
+numbers.  A sentence that ends in one of a known licence gets its identifier;
+all others get none.  A licence is found where its rule's identifiers stand one
 after another among the identified sentences.  The longest rules come first, and
 a sentence that one rule has used counts for no other, so a full licence text
 isn't also reported as the shorter notice that it contains.
@@ -79,9 +79,11 @@ def sentences(text: Column) -> Column:
 
 
 def _identifier(sentence: Column) -> Column:
+    # What stands before a notice, such as a heading without a full stop, belongs to the same sentence.
+    spaced = F.concat(F.lit(" "), sentence)
     found = F.when(F.lit(False), "")
     for name, known in SENTENCES.items():
-        found = found.when(sentence == normalised(known), name)
+        found = found.when(F.endswith(spaced, F.lit(" " + normalised(known))), name)
     return found
 
 
