@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlens.llm import licences, mixing, packing, repetition, scoring, sharding, simhash
+from sensorlens.llm import covertree, licences, mixing, packing, repetition, scoring, sharding, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -81,3 +81,12 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None =
     return packed.select(
         "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For each embedding, how many others reach a cosine of 0.95 with it, and its group's smallest id."""
+    near = covertree.near_vectors(_table(spark, folder, "embeddings"))
+    return near.select(
+        F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
+        (F.col("id") == F.col("component")).alias("kept"),
+    )
