@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlens.llm import covertree, licences, mixing, packing, repetition, scoring, sharding, simhash
+from sensorlens.llm import covertree, importance, licences, mixing, packing, repetition, scoring, sharding, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -90,3 +90,14 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
         (F.col("id") == F.col("component")).alias("kept"),
     )
+
+
+def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more each document resembles labelled good text than raw text, and whether it is selected."""
+    sampled = importance.resample(_table(spark, folder, "documents").select("doc_id", "text"), good_documents(spark, folder))
+    return sampled.select("doc.doc_id", "importance", "sampled_at", "kept")
+
+
+def good_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids of the documents labelled as good and not toxic."""
+    return _table(spark, folder, "labels").where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id")

@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlens.llm.components import components
@@ -157,9 +157,11 @@ def keep_one_of_each(
 ) -> DataFrame:
     """The documents without their near-duplicates: of each group, the one with the smallest id stays.
 
-    If several rows carry that id, one of those with the largest text stays.
+    If several rows carry that id, the one whose text has the smallest hash stays.
     """
     groups = near_duplicate_groups(docs, key, text, shingle, distance)
-    kept = groups.where(F.col("id") == F.col("component")).select(F.col("id").alias("kept_id")).distinct()
-    whole = docs.join(kept, docs[f"`{key}`"] == kept["kept_id"], "left_semi")
-    return whole.dropDuplicates([key])
+    kept = groups.where(F.col("id") == F.col("component")).select("id")
+    rows = docs.select(docs[f"`{key}`"].alias("key"), F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"))
+    first = Window.partitionBy("key").orderBy(F.xxhash64(F.col("doc")[text]))
+    whole = rows.join(kept, rows["key"] == kept["id"], "left_semi").withColumn("place", F.row_number().over(first))
+    return whole.where("place = 1").select("doc.*")
