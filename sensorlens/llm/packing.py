@@ -14,7 +14,9 @@ Weights use document frequencies over all pieces, one figure per vocabulary entr
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -33,13 +35,17 @@ SHARD_PIECES = 2_000
 #: BM25: how soon a repeated term stops to count, and how much long pieces are held back.
 K1, B = 1.2, 0.75
 #: Distinct words whose ids a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 600_000
+#: Marks that may close a word.
+CLOSING = b".,!?;:"
 #: What the first pass stores of each piece.
 PIECES = 2_000
 #: BM25: how soon a repeated term stops to count, and how much long pieces are held back.
 K1, B = 1.2, 0.75
 #: Distinct words whose ids a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 600_000
+#: Marks that may close a word.
+CLOSING = b".,!?;:"
 #: Characters that a special token may start with; words with one are not remembered but encoded in place.
 PIECES = "doc_id {kind}, start long, length long, doc_tokens long, near long, tokens binary"
 
@@ -47,8 +53,9 @@ PIECES = "doc_id {kind}, start long, length long, doc_tokens long, near long, to
 class Encoder:
     """Token ids of whole texts, with each distinct word encoded once.
 
-    It suits vocabularies that drop white space: no token spans it, so a text's ids
-    are those of its words in order.
+    It suits vocabularies that ignore case, drop white space and split letters from
+    punctuation: no token spans white space, so a text's ids are those of its words in
+    order, and a word's closing marks are encoded apart from it.
     """
 
     def __init__(self, path: str):
@@ -56,23 +63,39 @@ class Encoder:
         self.known: dict[bytes, bytes] = {}
 
     def __call__(self, text: bytes) -> np.ndarray:
-        words = text.split()
-        known = self.known
-        missing = [w for w in set(words) if w not in known]
+        # Special tokens, which are written with this sign, keep their case.
+        words = (text if b"<|" in text else text.lower()).split()
+        missing = [w for w in set(words) if w not in self.known]
         if missing:
-            if len(known) > REMEMBERED:
-                known.clear()
+            if len(self.known) > REMEMBERED:
+                self.known.clear()
                 missing = list(set(words))
-            for word, encoded in zip(missing, self._encoded(missing)):
-                known[word] = np.array(encoded.ids, "<u4").tobytes()
-        return np.frombuffer(b"".join([known[w] for w in words]), "<u4")
-
-    def _encoded(self, words: list[bytes]) -> list:
-        return self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
+            self._learn(missing)
+        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
+
+    def _learn(self, words: list[bytes]) -> None:
+        known, ended = self.known, []
+        for word in words:
+            core = word.rstrip(CLOSING)
+            if len(core) < len(word) and core[-1:].isalnum():
+                ended.append((word, core, word[len(core) :]))
+        parts = {p for _, core, mark in ended for p in (core, mark)}
+        new = [w for w in parts.union(words).difference(w for w, _, _ in ended) if w not in known]
+        texts = [w.decode("utf-8", "replace") for w in new]
+        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            known[word] = array("I", encoded.ids).tobytes()
+        for word, core, mark in ended:
+            known[word] = known[core] + known[mark]
+
+
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> Encoder:
+    """One encoder for all tasks that a worker process runs."""
+    return Encoder(path)
 
 
 def _pieces(batches: Iterator[pd.DataFrame], path: str, window: int, end: int) -> Iterator[pd.DataFrame]:
-    encode = Encoder(path)
+    encode = _encoder(path)
     for batch in batches:
         rows = []
         for key, text in zip(batch["key"], batch["text"]):
