@@ -78,6 +78,17 @@ def first_scores(pieces: Pieces) -> np.ndarray:
     return np.log(weights / weights.sum())
 
 
+def _log_sum(ways: list[np.ndarray]) -> np.ndarray:
+    """Logarithm of the sum of numbers given by their logarithms, much faster than ``np.logaddexp``."""
+    if len(ways) == 1:
+        return ways[0]
+    stacked = np.stack(ways)
+    most = stacked.max(axis=0)
+    base = np.where(most == _EMPTY, 0.0, most)
+    with np.errstate(divide="ignore"):
+        return np.log(np.exp(stacked - base).sum(axis=0)) + base
+
+
 class Lattice:
     """Scores words with given pieces; the last score is that of the end of a text."""
 
@@ -108,8 +119,8 @@ class Lattice:
         before[:, 0] = 0.0
         for at in range(1, n):
             ways = [before[:, at - k] + self.scores[inner[:, at - k]] for k, inner, _ in edges if k <= at]
-            before[:, at] = np.logaddexp.reduce(ways) if len(ways) > 1 else ways[0]
-        total = np.logaddexp.reduce([before[:, n - k] + self.scores[last] for k, _, last in edges])
+            before[:, at] = _log_sum(ways)
+        total = _log_sum([before[:, n - k] + self.scores[last] for k, _, last in edges])
         return before, total
 
     def _equal_lengths(self, words: list[bytes], cells: int = 1 << 17) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -140,7 +151,7 @@ class Lattice:
             for at in range(n - 1, -1, -1):
                 ways = [after[:, at]]
                 ways += [self.scores[inner[:, at]] + after[:, at + k] for k, inner, _ in edges if at + k < n]
-                after[:, at] = np.logaddexp.reduce(ways) if len(ways) > 1 else ways[0]
+                after[:, at] = _log_sum(ways)
             for k, inner, last in edges:
                 share = np.exp(before[:, n - k] + self.scores[last] + weight)
                 expected += _sums(last, share, len(expected))

@@ -39,23 +39,20 @@ COUNTED_AT_ONCE = 300_000
 
 
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    counts: Counter = Counter()
+    counts: dict[tuple[str, bool], Counter] = {}
 
-    def rows() -> pd.DataFrame:
-        keys = list(counts)
-        return pd.DataFrame({
-            "word": [k[2] for k in keys], "language": [k[0] for k in keys],
-            "learned": [n if k[1] else 0 for k, n in counts.items()], "n": list(counts.values()),
-        })
+    def rows() -> Iterator[pd.DataFrame]:
+        for (language, learn), own in counts.items():
+            n = list(own.values())
+            yield pd.DataFrame({"word": list(own), "language": language, "learned": n if learn else 0, "n": n})
+        counts.clear()
 
     for batch in batches:
         for language, learn, text in zip(batch["language"], batch["learn"], batch["text"]):
-            for word, n in Counter(text.lower().split()).items():
-                counts[language, learn, word] += n
-            if len(counts) > COUNTED_AT_ONCE:
-                yield rows()
-                counts.clear()
-    yield rows()
+            counts.setdefault((language, learn), Counter()).update(text.lower().split())
+            if sum(map(len, counts.values())) > COUNTED_AT_ONCE:
+                yield from rows()
+    yield from rows()
 
 
 def _fit(words: DataFrame, pieces: Pieces, languages: list[str], texts: dict[str, int], rounds: int) -> dict:
