@@ -54,7 +54,7 @@ _DATE_TEXT = r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)
 
 def parsed(docs: DataFrame) -> DataFrame:
     """Add the parsed body as a VARIANT column."""
-    return docs.withColumn(DOC, F.parse_json(F.col("body")))
+    return docs.withColumn(DOC, F.try_parse_json(F.col("body")))
 
 
 def _path(field: str) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlens.functions.distribution import distribution
-from sensorlens.functions.joins import maybe_broadcast
+from sensorlens.functions.joins import broadcast_computed, maybe_broadcast
 from sensorlens.functions.rounding import round_half_up
 from sensorlens.functions.timecols import ntz
 from sensorlens.params import Params
@@ -64,7 +64,7 @@ def monthly_iqr_outliers(
     lower = F.col("q1") - F.lit(k) * iqr
     upper = F.col("q3") + F.lit(k) * iqr
     flagged = (
-        facts.join(stats, keys, "inner")
+        facts.join(broadcast_computed(stats), keys, "inner")
         .withColumn("_lower", lower)
         .withColumn("_upper", upper)
         .where((F.col("value") < F.col("_lower")) | (F.col("value") > F.col("_upper")))
@@ -150,7 +150,7 @@ def series_iqr_outliers(
     stats = distribution(facts, keys, "value", probs=(0.25, 0.75), names=("q1", "q3"), moments=False)
     iqr = F.col("q3") - F.col("q1")
     flagged = (
-        facts.join(stats, keys, "inner")
+        facts.join(broadcast_computed(stats), keys, "inner")
         .withColumn("_iqr", iqr)
         .withColumn("_lower", F.col("q1") - F.lit(k) * F.col("_iqr"))
         .withColumn("_upper", F.col("q3") + F.lit(k) * F.col("_iqr"))
@@ -186,7 +186,7 @@ def zscore_outliers(obs: DataFrame, threshold: float = 3.0) -> DataFrame:
     ).where(F.col("stddev").isNotNull() & (F.col("stddev") > 0))
     z = (F.col("value") - F.col("mean_value")) / F.col("stddev")
     return (
-        facts.join(stats, keys, "inner")
+        facts.join(broadcast_computed(stats), keys, "inner")
         .withColumn("z", z)
         .where(F.abs(F.col("z")) > F.lit(threshold))
         .withColumn("label", F.when(F.col("z") < 0, "low").otherwise("high"))

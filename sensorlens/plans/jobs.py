@@ -37,7 +37,7 @@ from sensorlens.streaming import ingest
 from sensorlens.streaming import rollups as stream_rollups
 from sensorlens.params import Params
 from sensorlens.session import run_dir
-from sensorlens.sources.writers import materialize
+from sensorlens.sources.writers import TIME_FORMAT, export_json, materialize
 
 #: Columns naming one series (a sensor at a station).
 SERIES = ["station_id", "sensor_id"]
@@ -281,7 +281,7 @@ def monthly_zone_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_series_rollup(spark: SparkSession, folder: str) -> DataFrame:
     result = rollups.series_rollup(load_model(spark, folder).observations, "day")
-    return materialize(result, run_dir(spark, "daily_series_rollup"), cluster_by=["day", *SERIES])
+    return materialize(result, run_dir(spark, "daily_series_rollup"), partition_by=["day"], cluster_by=SERIES)
 
 
 def hourly_series_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -290,13 +290,13 @@ def hourly_series_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_series_rollup(spark: SparkSession, folder: str) -> DataFrame:
     result = rollups.monthly_rollup(load_model(spark, folder).observations)
-    return materialize(result, run_dir(spark, "monthly_series_rollup"), cluster_by=["month", *SERIES])
+    return materialize(result, run_dir(spark, "monthly_series_rollup"), partition_by=["month"], cluster_by=SERIES)
 
 
 def municipality_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
     m = load_model(spark, folder)
     result = rollups.municipality_daily_rollup(m.observations, m.stations, m.municipalities)
-    return materialize(result, run_dir(spark, "municipality_daily_rollup"), cluster_by=["day", "municipality_id"])
+    return materialize(result, run_dir(spark, "municipality_daily_rollup"), partition_by=["day"], cluster_by=["municipality_id"])
 
 
 def latest_monthly_rollups(spark: SparkSession, folder: str) -> DataFrame:
@@ -536,8 +536,8 @@ def observation_documents(spark: SparkSession, folder: str) -> DataFrame:
     m = load_model(spark, folder)
     docs = documents.observation_documents(m.observations, m.stations, m.sensors)
     path = run_dir(spark, "observation_documents")
-    docs.write.mode("errorifexists").json(path)
-    return spark.read.schema(docs.schema).json(path)
+    export_json(docs, path)
+    return spark.read.schema(docs.schema).option("timestampNTZFormat", TIME_FORMAT).json(path)
 
 
 def station_period_average(spark: SparkSession, folder: str) -> DataFrame:

@@ -91,8 +91,14 @@ def refresh(
     if not buckets:
         return
     wanted = [F.lit(b) for b in buckets]
-    in_window = obs.where(bucket_of(F.col("observed_at")).isin(*wanted))
-    fresh = rollup(in_window)
+    # The plain bounds reach the scan, which the bucket expression doesn't.
+    last = max(buckets)
+    end = _add_months(last, 1) if bucket_col == "month" else last + dt.timedelta(days=1)
+    at = F.col("observed_at")
+    in_window = obs.where(
+        (at >= ntz(f"{min(buckets)} 00:00:00")) & (at < ntz(f"{end} 00:00:00")) & bucket_of(at).isin(*wanted)
+    )
+    fresh = rollup(in_window).checkpoint()
     (
         fresh.repartition(bucket_col)
         .write.mode("overwrite")

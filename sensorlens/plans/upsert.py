@@ -10,11 +10,12 @@ applied is a no-op.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sensorlens.session import path_exists
+
 CONTENT = ["station_id", "sensor_id", "observed_at", "value", "unit"]
 TABLE = T.StructType(
     [
@@ -28,7 +29,13 @@ TABLE = T.StructType(
         T.StructField("last_loaded_at", T.TimestampNTZType()),
     ]
 )
-LEDGER = T.StructType([T.StructField("batch_day", T.DateType()), T.StructField("version", T.StringType())])
+LEDGER = T.StructType(
+    [
+        T.StructField("batch_day", T.DateType()),
+        T.StructField("digest", T.StringType()),
+        T.StructField("version", T.StringType()),
+    ]
+)
 
 
 def latest_per_reading(deliveries: DataFrame) -> DataFrame:
@@ -57,37 +64,38 @@ def merge(table: DataFrame, deliveries: DataFrame) -> DataFrame:
     return joined.select(*cols)
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
+def _batches(feed: DataFrame) -> DataFrame:
+    """Each calendar day of ``loaded_at`` with a digest of its deliveries, whatever their order."""
+    rows = F.xxhash64("reading_id", *CONTENT, "loaded_at").cast("decimal(38,0)")
+    return feed.groupBy(F.to_date("loaded_at").alias("batch_day")).agg(
+        F.concat_ws(":", F.count(F.lit(1)).cast("string"), F.sum(rows).cast("string")).alias("digest")
+    )
 
 
 def apply_pending(spark: SparkSession, feed: DataFrame, root: str) -> str:
-    """Merge every daily batch of ``feed`` not yet in the ledger under ``root``.
+    """Merge every daily batch of ``feed`` that the ledger under ``root`` doesn't have in this form.
 
-    Batches are the calendar days of ``loaded_at``.  Returns the path of the
-    current table version.
+    Batches are the calendar days of ``loaded_at``.  A day whose deliveries have
+    changed since it was applied is merged again, so late ones are never lost.
+    Returns the path of the current table version.  A version or ledger that
+    exists but can't be read raises.
     """
-    ledger = _read_or_none(spark, f"{root}/ledger", LEDGER)
-    batched = feed.withColumn("batch_day", F.to_date("loaded_at"))
-    current = None
-    if ledger is not None:
-        applied = ledger.select("batch_day").distinct()
-        batched = batched.join(applied, "batch_day", "left_anti")
-        latest = ledger.orderBy(F.col("version").desc()).limit(1).collect()
-        current = latest[0]["version"] if latest else None
-    table = _read_or_none(spark, f"{root}/versions/{current}", TABLE) if current else None
-    if table is None:
+    applied, current, done = spark.createDataFrame([], LEDGER), None, 0
+    if path_exists(spark, f"{root}/ledger"):
+        applied = spark.read.schema(LEDGER).parquet(f"{root}/ledger")
+        current = applied.agg(F.max("version")).first()[0]
+        done = int(current or 0)
+    # The pending days: at most one row per calendar day of the feed, a short list.
+    pending = _batches(feed).join(applied, ["batch_day", "digest"], "left_anti").collect()
+    if not pending and current:
+        return f"{root}/versions/{current}"
+    if current:
+        table = spark.read.schema(TABLE).parquet(f"{root}/versions/{current}")
+    else:
         table = spark.createDataFrame([], TABLE)
-    # The pending days: one row per calendar day of the feed, a short list.
-    days = [r[0] for r in batched.select("batch_day").distinct().collect()]
-    if not days:
-        return f"{root}/versions/{current}" if current else ""
-    done = 0 if ledger is None else ledger.select("version").distinct().count()
     version = f"{done + 1:06d}"
-    merged = merge(table, batched.drop("batch_day"))
-    merged.write.mode("overwrite").parquet(f"{root}/versions/{version}")
-    spark.createDataFrame([(d, version) for d in sorted(days)], LEDGER).write.mode("append").parquet(f"{root}/ledger")
+    days = feed.where(F.to_date("loaded_at").isin([r["batch_day"] for r in pending]))
+    merge(table, days).write.mode("overwrite").parquet(f"{root}/versions/{version}")
+    entries = [(r["batch_day"], r["digest"], version) for r in pending]
+    spark.createDataFrame(entries, LEDGER).write.mode("append").parquet(f"{root}/ledger")
     return f"{root}/versions/{version}"

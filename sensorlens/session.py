@@ -39,6 +39,12 @@ def input_bytes(spark: SparkSession, *paths: str) -> int:
     return total
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``.  A store that can't be reached raises."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(location)
+
+
 def shuffle_partitions_for(spark: SparkSession, size: int, partition_bytes: int = PARTITION_BYTES) -> int:
     """Shuffle partitions so that ``size`` input bytes give about ``partition_bytes`` each.
 

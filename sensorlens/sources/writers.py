@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+
+#: Times in exports keep their microseconds.
+TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def materialize(
@@ -43,26 +46,14 @@ def export_csv(df: DataFrame, path: str) -> None:
         .option("header", True)
         .option("sep", ";")
         .option("encoding", "UTF-8")
-        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampNTZFormat", TIME_FORMAT)
         .csv(path)
     )
 
 
 def export_json(df: DataFrame, path: str) -> None:
     """JSON Lines, one object per line (splittable, unlike one JSON array)."""
-    df.write.mode("errorifexists").option("encoding", "UTF-8").json(path)
-
-
-def export_table(df: DataFrame, path: str, fmt: str) -> None:
-    """Export a table as ``csv`` or ``json`` for moving it between stores."""
-    if fmt == "csv":
-        export_csv(df, path)
-    elif fmt == "json":
-        export_json(df, path)
-    else:
-        raise ValueError(f"unknown export format {fmt!r}")
-
-
-def read_parquet_like(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """Read Parquet at ``path`` with the schema of ``like``."""
-    return spark.read.schema(like.schema).parquet(path)
+    df.write.mode("errorifexists").option("encoding", "UTF-8").option("timestampNTZFormat", TIME_FORMAT).json(path)

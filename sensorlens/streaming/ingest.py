@@ -10,7 +10,6 @@ duplicate rows; nothing is dropped for lateness.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +17,7 @@ from pyspark.sql import types as T
 from sensorlens.functions.timecols import week_chunk_start
 from sensorlens.model import OBSERVATION_COLUMNS, READINGS
 from sensorlens.streaming.rollups import BATCH, read_feed
+from sensorlens.session import path_exists
 
 CHUNK = "chunk_start"
 TABLE_SCHEMA = T.StructType(
@@ -34,10 +34,9 @@ class IngestBatch:
         self.table_path = table_path
 
     def _stored(self, spark: SparkSession, chunks: list) -> DataFrame | None:
-        try:
-            stored = spark.read.schema(_STORED).parquet(self.table_path)
-        except AnalysisException:
+        if not path_exists(spark, self.table_path):
             return None
+        stored = spark.read.schema(_STORED).parquet(self.table_path)
         return stored.where(F.col(CHUNK).isin(chunks))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -61,7 +60,7 @@ class IngestBatch:
                 new_rows = firsts.join(earlier, same, "left_anti")
             (
                 new_rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-                .repartition(CHUNK)
+                .repartitionByRange(CHUNK, "station_id", "sensor_id", "observed_at")
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(CHUNK, BATCH)

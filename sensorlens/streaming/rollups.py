@@ -24,13 +24,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlens.model import OBSERVATION_COLUMNS, READINGS
 from sensorlens.operators import rollups
 from sensorlens.functions.timecols import month_start
+from sensorlens.session import path_exists
 
 BATCH = "batch_id"
 
@@ -89,12 +89,11 @@ class RollupUpdater:
         """Stored facts of the given buckets only (partition pruning), or None before the first write."""
         fields = [f for f in READINGS.fields if f.name in OBSERVATION_COLUMNS]
         schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fields)
-        try:
-            stored = spark.read.schema(f"{schema}, {self.spec.bucket_col} date, {BATCH} bigint").parquet(
-                self.facts_path
-            )
-        except AnalysisException:
+        if not path_exists(spark, self.facts_path):
             return None
+        stored = spark.read.schema(f"{schema}, {self.spec.bucket_col} date, {BATCH} bigint").parquet(
+            self.facts_path
+        )
         return stored.where(F.col(self.spec.bucket_col).isin(buckets))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -120,6 +119,7 @@ class RollupUpdater:
                 new_facts = counted.join(earlier, same, "left_anti")
             (
                 new_facts.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+                .repartitionByRange(spec.bucket_col, "station_id", "sensor_id")
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(spec.bucket_col, BATCH)
