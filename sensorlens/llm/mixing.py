@@ -82,16 +82,17 @@ def mix(
         word_count(docs[f"`{text}`"]).alias("size"),
         F.xxhash64(F.lit(seed), docs[f"`{key}`"]).alias("order"),
     )
-    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows")).checkpoint()
-    rows = sources.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
-    targets = source_targets(sources.drop("rows"), weights, budget, max_epochs)
+    # Counting words is the costly part, so one pass gives the sums of buckets and of sources.
+    bucketed = sized.withColumn("bucket", random_bucket(F.col("order"), buckets_for(docs.count())))
+    totals = bucketed.groupBy("source", "bucket").agg(F.sum("size").alias("total")).checkpoint()
+    sources = totals.groupBy("source").agg(F.sum("total").alias("source_size"))
+    targets = source_targets(sources, weights, budget, max_epochs)
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     targets = targets.withColumn("epochs", epochs.cast("long")).withColumn(
         "rest", F.round("target").cast("long") - F.col("epochs") * F.col("source_size")
     )
     targets = maybe_broadcast(targets.checkpoint())
-    bucketed = sized.withColumn("bucket", random_bucket(F.col("order"), buckets_for(rows)))
-    placed = running_total(bucketed, ["source"], "bucket", ["order", "size"], F.col("size"), "before")
+    placed = running_total(bucketed, ["source"], "bucket", ["order", "size"], F.col("size"), "before", totals)
     joined = placed.join(targets, placed["source"].eqNullSafe(targets["source"])).drop("source")
     extra = F.greatest(F.lit(0), F.least(F.col("size"), F.col("rest") - F.col("before")))
     taken = F.col("epochs") * F.col("size") + extra

@@ -27,15 +27,23 @@ def random_bucket(order: Column, buckets: int) -> Column:
 
 
 def running_total(
-    df: DataFrame, within: Sequence[str], bucket: str, order: Sequence[str], value: Column, name: str
+    df: DataFrame,
+    within: Sequence[str],
+    bucket: str,
+    order: Sequence[str],
+    value: Column,
+    name: str,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """Adds ``name``: the sum of ``value`` over the rows of the same group that come before.
 
     Groups are given by ``within``; rows come by ``bucket``, then by ``order``.
     With ``value`` 1 this numbers the rows of a group from 0 without gaps.
+    ``totals`` has the ``total`` of each group and bucket, if the caller has summed them already.
     """
     keys = [*within, bucket]
-    totals = df.groupBy(*keys).agg(F.sum(value).alias("total"))
+    if totals is None:
+        totals = df.groupBy(*keys).agg(F.sum(value).alias("total"))
     before = Window.partitionBy(*within).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select(*keys, F.coalesce(F.sum("total").over(before), F.lit(0)).alias("before_bucket"))
     starts = maybe_broadcast(starts.checkpoint())
