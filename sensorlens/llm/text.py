@@ -25,9 +25,7 @@ def as_bytes(text: str | Column) -> Column:
 def word_count(text: str | Column) -> Column:
     """Number of words of a text, 0 for null, computed without leaving the JVM."""
     column = F.col(text) if isinstance(text, str) else text
-    # Every white-space character becomes a space, so one cheap split remains.
-    flat = F.trim(F.translate(F.coalesce(column, F.lit("")), "\t\n\x0b\x0c\r", "     "))
-    return F.when(flat == "", 0).otherwise(F.size(F.split(flat, " +"))).cast("long")
+    return F.regexp_count(F.coalesce(column, F.lit("")), F.lit(WORD)).cast("long")
 
 
 def blocks(texts: Iterable[bytes], max_bytes: int) -> Iterator[list[bytes]]:
