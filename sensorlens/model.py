@@ -58,6 +58,7 @@ READINGS = T.StructType(
         T.StructField("loaded_at", T.TimestampNTZType()),
     ]
 )
+LOGGER_READINGS = T.StructType([f for f in READINGS.fields if f.name not in ("unit", "loaded_at")])
 RAW_EXPORT = T.StructType(
     [
         T.StructField("station_code", T.StringType()),
@@ -89,6 +90,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "municipalities": MUNICIPALITIES,
     "stations": STATIONS,
     "readings": READINGS,
+    "logger_readings": LOGGER_READINGS,
     "raw_export": RAW_EXPORT,
     "doc_exports": DOC_EXPORTS,
 }

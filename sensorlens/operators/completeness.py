@@ -195,7 +195,12 @@ def intervals_from_steps(steps: DataFrame, max_minutes: float = 180.0) -> DataFr
 
 def interval_stats(obs: DataFrame, max_minutes: float = 180.0) -> DataFrame:
     """Per series: count, extremes, mean, median and sample deviation of its intervals."""
-    d = distribution(intervals(obs, max_minutes), SERIES, "minutes", probs=(0.5,), names=("median",))
+    return interval_stats_from_steps(series_steps(obs), max_minutes)
+
+
+def interval_stats_from_steps(steps: DataFrame, max_minutes: float = 180.0) -> DataFrame:
+    """:func:`interval_stats` over the output of :func:`series_steps`, for reusing stored steps."""
+    d = distribution(intervals_from_steps(steps, max_minutes), SERIES, "minutes", probs=(0.5,), names=("median",))
     return d.select(
         "station_id",
         "sensor_id",

@@ -245,3 +245,58 @@ def quality_report(
         (F.col("range_outliers") + F.col("statistical_outliers")).alias("outliers_summed"),
         F.try_divide(F.lit(100.0) * F.col("distinct_outliers"), valued).alias("outlier_pct"),
     )
+
+
+def audit_totals(
+    months: DataFrame, gaps: DataFrame, intervals: DataFrame, series: DataFrame, duplicates: DataFrame, scores: DataFrame
+) -> DataFrame:
+    """One row with the totals of the audit's detail tables.
+
+    These are the monthly volume, the gaps per station, the statistics of intervals and of
+    values per series, the duplicate groups and the station scores.
+    """
+
+    def total(column: str) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0))
+
+    # Of months with equally many rows, the earliest is named.
+    earlier_is_more = F.struct("rows", -F.unix_date("month"))
+    parts = [
+        months.agg(
+            F.count(F.lit(1)).alias("months"),
+            F.avg("rows").alias("mean_month_rows"),
+            F.max_by("month", earlier_is_more).alias("busiest_month"),
+            F.min_by("month", F.struct("rows", "month")).alias("quietest_month"),
+        ),
+        gaps.agg(
+            F.count(F.lit(1)).alias("gap_stations"),
+            total("gaps").alias("gaps"),
+            F.avg("gaps").alias("mean_gaps"),
+            F.max("max_hours").alias("longest_gap_hours"),
+            total("total_hours").cast("double").alias("total_gap_hours"),
+        ),
+        intervals.agg(
+            F.avg("mean_minutes").alias("mean_interval"),
+            F.median("median_minutes").alias("median_interval"),
+            F.avg("stddev_minutes").alias("interval_stddev"),
+        ),
+        series.agg(
+            F.min("min_value").alias("min_value"),
+            F.max("max_value").alias("max_value"),
+            F.avg("mean_value").alias("mean_value"),
+            F.avg("stddev").alias("value_stddev"),
+        ),
+        duplicates.agg(F.count(F.lit(1)).alias("duplicate_groups"), total("surplus").alias("surplus_rows")),
+        scores.agg(
+            F.avg("score").alias("mean_score"),
+            F.median("score").alias("median_score"),
+            F.min("score").alias("min_score"),
+            F.max("score").alias("max_score"),
+            F.stddev_samp("score").alias("score_stddev"),
+        ),
+    ]
+    # Each part is a single row.
+    whole = parts[0]
+    for part in parts[1:]:
+        whole = whole.crossJoin(part)
+    return whole

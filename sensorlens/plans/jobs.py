@@ -23,6 +23,7 @@ from sensorlens.operators import (
     documents,
     duplicates,
     maintenance,
+    monitoring,
     normalize,
     outliers,
     profile,
@@ -378,6 +379,75 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def audit_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The totals that the audit states beside its detail tables, in one row."""
+    m, obs, gaps, *_, steps, scores = _scores(spark, folder, store=True)
+    return quality.audit_totals(
+        profile.monthly_volume(obs),
+        completeness.gap_summary(gaps, m.stations, m.municipalities),
+        completeness.interval_stats_from_steps(steps),
+        profile.series_stats(obs),
+        duplicates.exact_duplicates(m.readings),
+        scores,
+    )
+
+
+# --- monitoring -------------------------------------------------------------------
+
+
+def _logger_readings(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "logger_readings")
+
+
+def station_day_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    m = load_model(spark, folder)
+    return monitoring.station_day_coverage(m.readings, m.stations)
+
+
+def monthly_outlier_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Outliers per station, month and method, to see whether a station's data is getting worse."""
+    m = load_model(spark, folder)
+    obs = _stored_observations(spark, m, "monthly_outlier_trend")
+    flagged = {
+        "range": outliers.range_outliers(obs, m.stations, m.sensors, ordered=False),
+        "series_iqr": outliers.series_iqr_outliers(obs, m.stations, m.sensors),
+        "zscore": outliers.zscore_outliers(obs),
+    }
+    return monitoring.monthly_outlier_trend(obs, flagged, m.stations)
+
+
+def top_stations_per_method(spark: SparkSession, folder: str) -> DataFrame:
+    m = load_model(spark, folder)
+    obs = _stored_observations(spark, m, "top_stations_per_method")
+    flagged = {
+        "range": outliers.range_outliers(obs, m.stations, m.sensors, ordered=False),
+        "series_iqr": outliers.series_iqr_outliers(obs, m.stations, m.sensors),
+    }
+    return monitoring.top_stations_per_method(flagged, m.stations, m.municipalities)
+
+
+def cadence_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.cadence_changes(_logger_readings(spark, folder))
+
+
+def stuck_sensor_runs(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.stuck_sensor_runs(_logger_readings(spark, folder))
+
+
+def sensor_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.sensor_agreement(_logger_readings(spark, folder))
+
+
+def refresh_left_out(spark: SparkSession, folder: str) -> DataFrame:
+    m = load_model(spark, folder)
+    return monitoring.refresh_left_out(m.readings, m.stations)
+
+
+def neighbour_departures(spark: SparkSession, folder: str) -> DataFrame:
+    m = load_model(spark, folder)
+    return monitoring.neighbour_departures(m.observations, m.stations)
+
+
 # --- table maintenance ------------------------------------------------------------
 
 CUTOFF = "2025-11-01 00:00:00"

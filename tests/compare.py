@@ -17,6 +17,7 @@ TABLES = [
     "municipalities",
     "stations",
     "readings",
+    "logger_readings",
     "raw_export",
     "doc_exports",
 ]
@@ -32,7 +33,7 @@ def duckdb_rows(sql: str, folder: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA:
         return None
     if isinstance(v, (bool, np.bool_)):
         return bool(v)
