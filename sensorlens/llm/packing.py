@@ -14,6 +14,7 @@ Weights use document frequencies over all pieces, one figure per vocabulary entr
 
 from __future__ import annotations
 
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -34,58 +35,49 @@ END = 1
 SHARD_PIECES = 2_000
 #: BM25: how soon a repeated term stops to count, and how much long pieces are held back.
 K1, B = 1.2, 0.75
-#: Distinct words whose ids a task remembers.
-REMEMBERED = 600_000
-#: Marks that may close a word.
-CLOSING = b".,!?;:"
+#: Distinct words whose ids a task remembers, about 200 bytes each.
+REMEMBERED = 1_000_000
+#: Runs of the letters a-z and ß-ÿ in UTF-8, single digits, and runs of ASCII marks without the apostrophe.
+PARTS = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+|[0-9]|[!-&(-/:-@[-`{-~]+")
+#: How byte-level vocabularies write the bytes that are no visible Latin-1 characters: from U+0100 on, in order.
+BYTE_NAMES = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
 #: What the first pass stores of each piece.
-PIECES = 2_000
-#: BM25: how soon a repeated term stops to count, and how much long pieces are held back.
-K1, B = 1.2, 0.75
-#: Distinct words whose ids a task remembers.
-REMEMBERED = 600_000
-#: Marks that may close a word.
-CLOSING = b".,!?;:"
-#: Characters that a special token may start with; words with one are not remembered but encoded in place.
 PIECES = "doc_id {kind}, start long, length long, doc_tokens long, near long, tokens binary"
 
 
-class Encoder:
-    """Token ids of whole texts, with each distinct word encoded once.
+class Encoder(dict):
+    """Token ids of whole texts, with each distinct word encoded once and remembered here.
 
-    It suits vocabularies that ignore case, drop white space and split letters from
-    punctuation: no token spans white space, so a text's ids are those of its words in
-    order, and a word's closing marks are encoded apart from it.
+    It suits vocabularies that ignore case, drop white space and split letters, digits and
+    marks from each other: a text's ids are those of its words in order.  Words made of plain
+    parts skip the tokenizer's normalising and splitting and go straight to its merges.
     """
 
     def __init__(self, path: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
+        self.model = self.tokenizer.model
 
     def __call__(self, text: bytes) -> np.ndarray:
         # Special tokens, which are written with this sign, keep their case.
         words = (text if b"<|" in text else text.lower()).split()
-        missing = [w for w in set(words) if w not in self.known]
-        if missing:
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-                missing = list(set(words))
-            self._learn(missing)
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
-
-    def _learn(self, words: list[bytes]) -> None:
-        known, ended = self.known, []
-        for word in words:
-            core = word.rstrip(CLOSING)
-            if len(core) < len(word) and core[-1:].isalnum():
-                ended.append((word, core, word[len(core) :]))
-        parts = {p for _, core, mark in ended for p in (core, mark)}
-        new = [w for w in parts.union(words).difference(w for w, _, _ in ended) if w not in known]
-        texts = [w.decode("utf-8", "replace") for w in new]
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            known[word] = array("I", encoded.ids).tobytes()
-        for word, core, mark in ended:
-            known[word] = known[core] + known[mark]
+        return np.frombuffer(b"".join([self[w] for w in words]), "<u4")
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) > REMEMBERED:
+            self.clear()
+        text = word.decode("utf-8", "replace")
+        name = word if text.isascii() else text.lower().encode()
+        parts = PARTS.findall(name)
+        if b"<|" in word or sum(map(len, parts)) < len(name):
+            ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        elif parts == [word]:
+            written = text if text.isascii() else word.decode("latin-1").translate(BYTE_NAMES)
+            ids = array("I", [t.id for t in self.model.tokenize(written)]).tobytes()
+        else:
+            ids = b"".join([self[p] for p in parts])
+        self[word] = ids
+        return ids
 
 
 @lru_cache(maxsize=1)
