@@ -29,6 +29,11 @@ def trim_from(obs: DataFrame, cutoff: str) -> DataFrame:
     return obs.where(F.col("observed_at") < ntz(cutoff))
 
 
+def removed_from(obs: DataFrame, cutoff: str) -> DataFrame:
+    """How many observations :func:`trim_from` removes, in one row."""
+    return obs.where(F.col("observed_at") >= ntz(cutoff)).agg(F.count("*").alias("rows_removed"))
+
+
 def with_chunk(obs: DataFrame, days: int = CHUNK_DAYS) -> DataFrame:
     return obs.select(*OBSERVATION_COLUMNS).withColumn(CHUNK, week_chunk_start(F.col("observed_at"), days))
 
@@ -87,7 +92,7 @@ def compact(
     """Rewrite chunks that ended at least ``older_than_days`` before ``now`` into ``out``.
 
     Old chunks are clustered by series with the newest time first and
-    written zstd-compressed; newer chunks are copied unchanged.  A
+    written zstd-compressed; newer chunks are copied as they are, without a shuffle.  A
     ``compacted`` column records which chunks were rewritten.  Rows are
     never changed.  The rows are range-partitioned on the same order they
     are sorted in, so a chunk gets few files yet a large chunk is still
@@ -95,17 +100,21 @@ def compact(
     """
     table = spark.read.schema(PARTITIONED).parquet(path)
     horizon = ntz(now) - F.expr(f"INTERVAL {older_than_days} DAYS")
-    is_old = _chunk_end(days) <= horizon
-    marked = table.withColumn("compacted", is_old)
+    is_old = F.coalesce(_chunk_end(days) <= horizon, F.lit(False))
+    columns = [f.name for f in COMPACTED.fields]
     (
-        marked.repartitionByRange(CHUNK, "station_id", "sensor_id", F.col("observed_at").desc())
+        table.where(is_old)
+        .repartitionByRange(CHUNK, "station_id", "sensor_id", F.col("observed_at").desc())
         .sortWithinPartitions(CHUNK, "station_id", "sensor_id", F.col("observed_at").desc())
-        .select(*[f.name for f in COMPACTED.fields])
+        .withColumn("compacted", F.lit(True))
+        .select(*columns)
         .write.mode("errorifexists")
         .option("compression", "zstd")
         .partitionBy(CHUNK)
         .parquet(out)
     )
+    newer = table.where(~is_old).withColumn("compacted", F.lit(False)).select(*columns)
+    newer.write.mode("append").partitionBy(CHUNK).parquet(out)
 
 
 def apply_retention(

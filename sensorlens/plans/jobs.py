@@ -20,6 +20,7 @@ from sensorlens.model import load_model, read_table
 from sensorlens.operators import (
     catalog,
     completeness,
+    curation,
     documents,
     duplicates,
     maintenance,
@@ -28,6 +29,7 @@ from sensorlens.operators import (
     outliers,
     profile,
     quality,
+    reconcile,
     rollups,
     trends,
     validate,
@@ -38,6 +40,7 @@ from sensorlens.streaming import ingest
 from sensorlens.streaming import rollups as stream_rollups
 from sensorlens.params import Params
 from sensorlens.session import run_dir
+from sensorlens.sources.tables import replace_table
 from sensorlens.sources.writers import TIME_FORMAT, export_json, materialize
 
 #: Columns naming one series (a sensor at a station).
@@ -61,7 +64,7 @@ def monthly_iqr_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Readings outside the IQR fences of their station and month, stored as a snapshot."""
     m = load_model(spark, folder)
     result = outliers.monthly_iqr_outliers(m.observations, m.stations, m.sensors)
-    return materialize(result, run_dir(spark, "monthly_iqr_outliers"))
+    return replace_table(result, "monthly_iqr_outliers")
 
 
 def outlier_value_frequency(spark: SparkSession, folder: str) -> DataFrame:
@@ -448,14 +451,25 @@ def neighbour_departures(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.neighbour_departures(m.observations, m.stations)
 
 
+def curate_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every observation with its verdict; stored apart as the table of kept ones and the quarantine of the others."""
+    m = load_model(spark, folder)
+    judged = materialize(curation.curate(m.readings, m.stations, m.sensors), run_dir(spark, "judged_observations"))
+    kept = F.col("verdict") == curation.KEPT
+    replace_table(judged.where(kept).drop("verdict"), "curated_observations")
+    replace_table(judged.where(~kept), "rejected_observations")
+    return judged
+
+
 # --- table maintenance ------------------------------------------------------------
 
 CUTOFF = "2025-11-01 00:00:00"
 
 
 def trim_after_cutoff(spark: SparkSession, folder: str) -> DataFrame:
-    """Observations before the cutoff, written to a new path and read back."""
+    """Observations before the cutoff, written to a new path; the number removed is stored as ``trimmed_rows``."""
     obs = load_model(spark, folder).observations
+    replace_table(maintenance.removed_from(obs, CUTOFF), "trimmed_rows")
     return materialize(maintenance.trim_from(obs, CUTOFF), run_dir(spark, "trim_after_cutoff"))
 
 
@@ -504,7 +518,7 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Load the raw export into the model and return the stored observation table."""
-    return loading.load_raw_export(spark, _raw(spark, folder), run_dir(spark, "load_observations")).observations
+    return loading.load_raw_export(spark, _raw(spark, folder), "model").observations
 
 
 def parse_observation_times(spark: SparkSession, folder: str) -> DataFrame:
@@ -584,17 +598,21 @@ def remap_document_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def station_documents(spark: SparkSession, folder: str) -> DataFrame:
-    return materialize(documents.station_documents(_docs(spark, folder)), run_dir(spark, "station_documents"))
+    return replace_table(documents.station_documents(_docs(spark, folder)), "station_documents")
 
 
 def validate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return documents.validate_documents(_docs(spark, folder))
 
 
+def reconcile_dimension_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return reconcile.reconcile_dimensions(_docs(spark, folder), load_model(spark, folder))
+
+
 def _measurements(spark: SparkSession, folder: str) -> DataFrame:
     measurements, rejects = documents.build_measurements(_docs(spark, folder))
     rejects.write.mode("errorifexists").parquet(run_dir(spark, "measurement_rejects"))
-    return materialize(measurements, run_dir(spark, "measurements"))
+    return replace_table(measurements, "measurements")
 
 
 def build_measurements(spark: SparkSession, folder: str) -> DataFrame:
