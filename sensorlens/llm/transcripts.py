@@ -106,7 +106,8 @@ def fit(known: DataFrame, text: str = "text", turns: str = "turns") -> Model:
     """Counts states and features over transcripts with known turns.
 
     ``turns`` lists role and text of each turn in order; the turns' lines must be those of
-    the transcript, markers aside.  Transcripts where they aren't, or with other roles, teach nothing.
+    the transcript, markers aside.  Transcripts where they aren't teach nothing, nor do turns without
+    a role or with another one.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -117,7 +118,9 @@ def fit(known: DataFrame, text: str = "text", turns: str = "turns") -> Model:
                 states = []
                 for turn in own if own is not None else []:
                     inner = len(_lines(turn["text"] or "")[0])
-                    if turn["role"] in ROLES and inner:
+                    if turn["role"] not in ROLES:
+                        states += [None] * inner
+                    elif inner:
                         begin = 2 * ROLES.index(turn["role"])
                         states += [begin] + [begin + 1] * (inner - 1)
                 if not states or len(states) != len(lines):
@@ -126,7 +129,8 @@ def fit(known: DataFrame, text: str = "text", turns: str = "turns") -> Model:
                 for state, values in zip(states, _observe(lines, gaps)):
                     keys += [(name, state, int(v)) for name, v in zip(FEATURES, values)]
                 for key in keys:
-                    counts[key] = counts.get(key, 0) + 1
+                    if None not in key:
+                        counts[key] = counts.get(key, 0) + 1
         yield pd.DataFrame([(*k, n) for k, n in counts.items()], columns=["what", "state", "value", "n"])
 
     columns = known.select(known[f"`{text}`"].alias("text"), known[f"`{turns}`"].alias("turns"))
