@@ -15,7 +15,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Identifier of each known sentence, and the sentence as the licence has it.
+#: Identifier of each known sentence, and the sentence as the licence has it, from its last inner colon on.
 SENTENCES = {
     "mit-short": "Released under the MIT License.",
     "mit-short-2": "Licensed under the MIT License.",
@@ -27,8 +27,8 @@ SENTENCES = {
     "apache-copy": "You may obtain a copy of the License at",
     "gpl-3-short": "This work is licensed under the GNU General Public License, version 3.",
     "gpl-2-short": "This work is licensed under the GNU General Public License, version 2.",
-    "gpl-3-later": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    "gpl-2-later": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    "gpl-3-later": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "gpl-2-later": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
@@ -61,8 +61,8 @@ RULES = [
 #: Every known sentence holds one of these, so other texts need not be cut up.
 ANCHORS = ["licens", "copyright", "permission", "software", "redistribution"]
 
-#: A sentence ends at its mark before white space, at a colon that ends a line, and at an empty line.
-_END = "(?<=[.!?])[\"')]*[ \t\r\n]+|:[ \t\r]*\n|\n[ \t\r]*\n"
+#: A sentence ends at its mark or a colon before white space, and at an empty line.
+_END = "(?<=[.!?])[\"')]*[ \t\r\n]+|:[ \t\r\n]+|\n[ \t\r]*\n"
 #: Comment signs at the start of a line.
 _LINE_START = "\n[ \t]*(?:[#*/;%]+|--)?[ \t]*"
 
