@@ -29,18 +29,60 @@ SENTENCES = {
     "gpl-2-short": "This work is licensed under the GNU General Public License, version 2.",
     "gpl-3-later": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "gpl-2-later": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    "gpl-3-only": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, version 3.",
+    "gpl-2-only": "you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation.",
+    "lgpl-3-short": "This work is licensed under the GNU Lesser General Public License, version 3.",
+    "lgpl-2.1-short": "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+    "agpl-3-short": "This work is licensed under the GNU Affero General Public License, version 3.",
+    "lgpl-3-later": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "lgpl-2.1-later": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    "lgpl-2-later": "you can redistribute it and/or modify it under the terms of the GNU Library General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    "agpl-3-later": "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
+    "bsd-advertising": "All advertising materials mentioning features or use of this software must display the following acknowledgement:",
+    "bsd-names": "nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+    "bsd-author": "The name of the author may not be used to endorse or promote products derived from this software without specific prior written permission.",
+    "bsd-3-short": "Licensed under the BSD 3-Clause License.",
+    "bsd-2-short": "Licensed under the BSD 2-Clause License.",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "isc-grant-2": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "isc-short": "Licensed under the ISC License.",
+    "0bsd-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:",
+    "bsl-grant": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the Software is furnished to do so, all subject to the following:",
+    # The full stop of "v. 2.0" ends a sentence.
+    "mpl-2-header": "This Source Code Form is subject to the terms of the Mozilla Public License, v.",
+    "mpl-2-short": "Licensed under the Mozilla Public License, version 2.0.",
+    "epl-2-header": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
+    "epl-2-header-id": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/ SPDX-License-Identifier:",
+    "epl-1-header": "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html",
+    "epl-2-short": "Licensed under the Eclipse Public License, version 2.0.",
+    "unlicense": "This is free and unencumbered software released into the public domain.",
+    "cc0-software": "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide.",
+    "cc0-work": "has waived all copyright and related or neighboring rights to this work.",
+    "cc0-short": "Licensed under CC0 1.0.",
     "cc-by-4": "Licensed under CC BY 4.0.",
     "cc-by-sa-4": "Licensed under CC BY-SA 4.0.",
     "cc-by-nc-4": "Licensed under CC BY-NC 4.0.",
     "cc-by-nd-4": "Licensed under CC BY-ND 4.0.",
+    "cc-by-nc-sa-4": "Licensed under CC BY-NC-SA 4.0.",
+    "cc-by-nc-nd-4": "Licensed under CC BY-NC-ND 4.0.",
+    "cc-by-4-long": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "cc-by-sa-4-long": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "cc-by-nc-4-long": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "cc-by-nd-4-long": "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    "cc-by-nc-sa-4-long": "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    "cc-by-nc-nd-4-long": "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
 }
 
 #: (licence, its sentences in order).  The names are SPDX identifiers.
 RULES = [
     ("MIT", ["mit-grant", "mit-notice", "as-is"]),
+    ("BSD-4-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-names"]),
+    ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
+    ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-author"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("Apache-2.0", ["apache-2-header", "apache-copy"]),
     ("MIT", ["mit-grant", "mit-notice"]),
@@ -52,10 +94,45 @@ RULES = [
     ("GPL-2.0-only", ["gpl-2-short"]),
     ("GPL-3.0-or-later", ["gpl-3-later"]),
     ("GPL-2.0-or-later", ["gpl-2-later"]),
+    ("GPL-3.0-only", ["gpl-3-only"]),
+    ("GPL-2.0-only", ["gpl-2-only"]),
+    ("LGPL-3.0-only", ["lgpl-3-short"]),
+    ("LGPL-2.1-only", ["lgpl-2.1-short"]),
+    ("AGPL-3.0-only", ["agpl-3-short"]),
+    ("LGPL-3.0-or-later", ["lgpl-3-later"]),
+    ("LGPL-2.1-or-later", ["lgpl-2.1-later"]),
+    ("LGPL-2.0-or-later", ["lgpl-2-later"]),
+    ("AGPL-3.0-or-later", ["agpl-3-later"]),
+    ("BSD-3-Clause", ["bsd-3-short"]),
+    ("BSD-2-Clause", ["bsd-2-short"]),
+    ("ISC", ["isc-grant"]),
+    ("ISC", ["isc-grant-2"]),
+    ("ISC", ["isc-short"]),
+    ("0BSD", ["0bsd-grant"]),
+    ("Zlib", ["zlib-grant"]),
+    ("BSL-1.0", ["bsl-grant"]),
+    ("MPL-2.0", ["mpl-2-header"]),
+    ("MPL-2.0", ["mpl-2-short"]),
+    ("EPL-2.0", ["epl-2-header"]),
+    ("EPL-2.0", ["epl-2-header-id"]),
+    ("EPL-1.0", ["epl-1-header"]),
+    ("EPL-2.0", ["epl-2-short"]),
+    ("Unlicense", ["unlicense"]),
+    ("CC0-1.0", ["cc0-software"]),
+    ("CC0-1.0", ["cc0-work"]),
+    ("CC0-1.0", ["cc0-short"]),
     ("CC-BY-4.0", ["cc-by-4"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-4"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-4"]),
     ("CC-BY-ND-4.0", ["cc-by-nd-4"]),
+    ("CC-BY-NC-SA-4.0", ["cc-by-nc-sa-4"]),
+    ("CC-BY-NC-ND-4.0", ["cc-by-nc-nd-4"]),
+    ("CC-BY-4.0", ["cc-by-4-long"]),
+    ("CC-BY-SA-4.0", ["cc-by-sa-4-long"]),
+    ("CC-BY-NC-4.0", ["cc-by-nc-4-long"]),
+    ("CC-BY-ND-4.0", ["cc-by-nd-4-long"]),
+    ("CC-BY-NC-SA-4.0", ["cc-by-nc-sa-4-long"]),
+    ("CC-BY-NC-ND-4.0", ["cc-by-nc-nd-4-long"]),
 ]
 
 #: Every known sentence holds one of these, so other texts need not be cut up.
@@ -96,13 +173,20 @@ def sentence_ids(text: Column) -> Column:
 def licences(ids: Column) -> Column:
     """Licences whose rules the identifiers meet, without repeats, in the order of the rules."""
     # Identifiers between bars; a rule takes its own out and leaves a gap that no other rule can span.
-    left = F.concat(F.lit("|"), F.array_join(ids, "||"), F.lit("|"))
-    found = []
-    for licence, rule in RULES:
-        pattern = "|" + "||".join(rule) + "|"
-        found.append(F.when(F.contains(left, F.lit(pattern)), licence))
-        left = F.replace(left, F.lit(pattern), F.lit(" "))
-    return F.array_distinct(F.array_compact(F.array(*found)))
+    barred = F.concat(F.lit("|"), F.array_join(ids, "||"), F.lit("|"))
+    rules = [F.struct(F.lit(name).alias("name"), F.lit("|" + "||".join(rule) + "|").alias("ids")) for name, rule in RULES]
+    none = F.array().cast("array<string>")
+
+    def apply(state: Column, rule: Column) -> Column:
+        met = F.contains(state["left"], rule["ids"])
+        return F.struct(
+            F.replace(state["left"], rule["ids"], F.lit(" ")).alias("left"),
+            F.when(met, F.array_append(state["found"], rule["name"])).otherwise(state["found"]).alias("found"),
+        )
+
+    start = F.struct(barred.alias("left"), none.alias("found"))
+    found = F.aggregate(F.array(*rules), start, apply, lambda state: F.array_distinct(state["found"]))
+    return F.when(F.size(ids) > 0, found).otherwise(none)
 
 
 def scan(docs: DataFrame, text: str = "text") -> DataFrame:
