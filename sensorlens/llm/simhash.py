@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlens.llm.components import components
@@ -129,6 +129,19 @@ def near_fingerprints(fingerprints: DataFrame, distance: int = MAX_DISTANCE) ->
     return exact.join(other, "key").where(near).select("a", "b")
 
 
+def _named_groups(hashed: DataFrame, name: Column, distance: int) -> DataFrame:
+    """``fp`` and ``component``, the smallest ``name`` reachable over near fingerprints, for each fingerprint of ``hashed``."""
+    smallest = hashed.groupBy("fp").agg(F.min(name).alias("first")).checkpoint()
+    linked = components(near_fingerprints(smallest.select("fp"), distance))
+    # Fingerprints have their own order, so a component takes the smallest name of its members afterwards.
+    member = smallest.join(linked, smallest["fp"] == linked["id"], "left").select(
+        "fp", "first", F.coalesce("component", "fp").alias("group")
+    )
+    member = member.checkpoint()
+    names = member.groupBy("group").agg(F.min("first").alias("component")).checkpoint()
+    return member.join(names, "group").select("fp", "component").checkpoint()
+
+
 def near_duplicate_groups(
     docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE, distance: int = MAX_DISTANCE
 ) -> DataFrame:
@@ -140,28 +153,23 @@ def near_duplicate_groups(
     path = f"{run_dir(docs.sparkSession, 'fingerprints')}"
     docs.select(docs[f"`{key}`"].alias("id"), fingerprint(docs[f"`{text}`"], shingle).alias("fp")).write.parquet(path)
     hashed = docs.sparkSession.read.parquet(path)
-    smallest = hashed.groupBy("fp").agg(F.min("id").alias("first")).checkpoint()
-    linked = components(near_fingerprints(smallest.select("fp"), distance))
-    # Fingerprints have their own order, so a component takes the smallest id of its members afterwards.
-    member = smallest.join(linked, smallest["fp"] == linked["id"], "left").select(
-        "fp", "first", F.coalesce("component", "fp").alias("group")
-    )
-    member = member.checkpoint()
-    names = member.groupBy("group").agg(F.min("first").alias("component")).checkpoint()
-    named = member.join(names, "group").select("fp", "component").checkpoint()
-    return hashed.join(named, "fp").select("id", "fp", "component")
+    return hashed.join(_named_groups(hashed, F.col("id"), distance), "fp").select("id", "fp", "component")
 
 
 def keep_one_of_each(
     docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE, distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The documents without their near-duplicates: of each group, the one with the smallest id stays.
+    """The documents without their near-duplicates: of each group, the row with the smallest id stays.
 
-    If several rows carry that id, the one whose text has the smallest hash stays.
+    Ids may be null, which come last, or repeat; of equal ids, the first row stays.
     """
-    groups = near_duplicate_groups(docs, key, text, shingle, distance)
-    kept = groups.where(F.col("id") == F.col("component")).select("id")
-    rows = docs.select(docs[f"`{key}`"].alias("key"), F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"))
-    first = Window.partitionBy("key").orderBy(F.xxhash64(F.col("doc")[text]))
-    whole = rows.join(kept, rows["key"] == kept["id"], "left_semi").withColumn("place", F.row_number().over(first))
-    return whole.where("place = 1").select("doc.*")
+    path = f"{run_dir(docs.sparkSession, 'numbered')}"
+    # Stored, because row numbers may change when they are computed again.
+    docs.select(
+        F.monotonically_increasing_id().alias("row"), docs[f"`{key}`"].alias("id"),
+        fingerprint(docs[f"`{text}`"], shingle).alias("fp"), F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"),
+    ).write.parquet(path)
+    numbered = docs.sparkSession.read.parquet(path)
+    place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")
+    first = _named_groups(numbered.select("row", "id", "fp"), place, distance).select("component.row").distinct()
+    return numbered.join(first, "row", "left_semi").select("doc.*")

@@ -52,6 +52,13 @@ def test_rules_groups_and_licences(spark):
     assert found[6] == ["MIT"] and not found[1] and not found[2]
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    other, third = PROSE[::-1], " ".join(f"term{i}" for i in range(80))
+    rows = [(None, PROSE), (None, PROSE), (None, other), (7, third), (7, "quite another text"), (8, third)]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(None, PROSE), (None, other), (7, third), (7, "quite another text")], key=str)
+
+
 def test_near_fingerprints_match_brute_force(spark):
     rng = random.Random(2)
     values = {rng.getrandbits(64) for _ in range(60)}
