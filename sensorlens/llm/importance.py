@@ -8,7 +8,7 @@ proportion to their importance.
 
 Importance is compared at equal length, so that no document is chosen or rejected for
 its size.  ``k`` follows the data: as many documents as score no lower than nearly all
-good documents that the model hasn't seen.
+good documents that the model hasn't seen.  Only the model is fitted on a bounded sample.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ from sensorlens.session import run_dir
 
 #: Buckets for words, and as many for pairs.
 BUCKETS = 1 << 16
-#: Most good documents that are used; half of them fit the target model, half set ``k``.
-TARGET_DOCUMENTS = 20_000
+#: Most good documents that fit the target model, at most about half of all; the others set ``k``.
+FIT_DOCUMENTS = 10_000
 #: Length, in words and pairs, at which documents are compared, and the neutral part added to short ones.
 LENGTH = 1_000
 NEUTRAL = 50
@@ -35,6 +35,8 @@ NEUTRAL = 50
 SMOOTHING = 5.0
 #: Share of unseen good documents that may score below the cut.
 MISSED = 0.001
+#: How much further below the median that share lies than the lowest tenth does, in a normal distribution.
+TAIL = 2.41
 SEED = 42
 
 
@@ -93,6 +95,18 @@ def lowest_of_top(values: DataFrame, k: int, few: int = 10_000) -> float:
             above += n
 
 
+def lowest_good(unseen: DataFrame) -> float:
+    """The importance that nearly all good documents reach, from that of the good documents in ``unseen``.
+
+    At least one of them may lie lower.  A few documents don't show how far the rare ones
+    reach, so the bound is no higher than the spread of the bulk suggests.
+    """
+    n = unseen.count()
+    reached = lowest_of_top(unseen, max(1, n - max(1, round(n * MISSED))))
+    median, tenth = (lowest_of_top(unseen, max(1, round(n * share))) for share in (0.5, 0.9))
+    return min(reached, median - TAIL * (median - tenth))
+
+
 def resample(
     docs: DataFrame, good: DataFrame, key: str = "doc_id", text: str = "text", seed: int = SEED
 ) -> DataFrame:
@@ -104,8 +118,10 @@ def resample(
     """
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "importance")
     name = good.columns[0]
-    few = good.where(F.col(name).isNotNull()).distinct().orderBy(F.xxhash64(F.lit(seed), name), name).limit(TARGET_DOCUMENTS)
-    few = few.select(F.col(name).alias("good_key"), (F.xxhash64(F.lit(seed + 1), name) % 2 == 0).alias("fits")).checkpoint()
+    labelled = good.where(F.col(name).isNotNull()).select(F.col(name).alias("good_key")).distinct()
+    few = labelled.where(F.xxhash64(F.lit(seed + 1), "good_key") % 2 == 0)
+    few = few.orderBy(F.xxhash64(F.lit(seed), "good_key"), "good_key").limit(FIT_DOCUMENTS)
+    few = few.withColumn("fits", F.lit(True)).checkpoint()
     known = docs.select(
         F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"),
         docs[f"`{key}`"].alias("key"), as_bytes(docs[f"`{text}`"]).alias("text"),
@@ -128,12 +144,12 @@ def resample(
     uniform = (F.xxhash64(F.lit(seed + 2), "key").cast("double") + 2.0**63 + 1) / (2.0**64 + 4096)
     scored = known.select("doc", "key", "fits", importance.asNondeterministic()("text").alias("importance"))
     scored = scored.withColumn("sampled_at", F.col("importance") - F.log(-F.log(uniform)))
-    scored.select("importance", "sampled_at", "fits").write.parquet(f"{folder}/values")
+    scored.select("key", "importance", "sampled_at", "fits").write.parquet(f"{folder}/values")
     values = spark.read.parquet(f"{folder}/values")
-    unseen = values.where("not fits").select("importance")
-    n = unseen.count()
+    others = values.where("fits is null").join(labelled, F.col("key") == F.col("good_key"), "left_semi")
+    unseen = others.select("importance").checkpoint()
     cut = float("-inf")
-    if n and target.any():
-        floor = lowest_of_top(unseen, max(1, round(n * (1 - MISSED))))
+    if target.any() and not unseen.isEmpty():
+        floor = lowest_good(unseen)
         cut = lowest_of_top(values.select("sampled_at"), values.where(F.col("importance") >= floor).count())
     return scored.select("doc", "importance", "sampled_at", (F.col("sampled_at") >= cut).alias("kept"))

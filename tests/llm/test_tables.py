@@ -59,6 +59,18 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     assert sorted(map(tuple, kept), key=str) == sorted([(None, PROSE), (None, other), (7, third), (7, "quite another text")], key=str)
 
 
+def test_one_odd_good_document_does_not_let_all_others_pass(spark):
+    rng = random.Random(4)
+    prose = lambda kind: " ".join(f"{kind}{rng.randrange(50)}" for _ in range(300))
+    # The odd document is one that the model isn't fitted on.
+    odd = spark.range(1000, 1100).where(F.xxhash64(F.lit(importance.SEED + 1), "id") % 2 != 0).first()[0]
+    rows = [(i, prose("good")) for i in range(80)] + [(i, prose("junk")) for i in range(1000, 1100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    good = spark.createDataFrame([(i,) for i in [*range(80), odd]], "doc_id long")
+    kept = {r[0] for r in importance.resample(docs, good).where("kept").select("doc.doc_id").collect()}
+    assert len(kept & set(range(80))) >= 78 and len(kept - set(range(80))) <= 2
+
+
 def test_near_fingerprints_match_brute_force(spark):
     rng = random.Random(2)
     values = {rng.getrandbits(64) for _ in range(60)}
