@@ -5,6 +5,7 @@ a prefix, the interval of suffixes that share it is one repeated substring, and
 the longest prefix that a suffix shares with a neighbour is the longest repeat
 that starts at its word.  The spans of all maximal repeats are united, and a
 document fails when they cover too much of it or when a single one is too long.
+Shorter phrases count too, beyond what one sentence said twice covers.
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ from sensorlens.llm.text import as_bytes, blocks
 MIN_REPEAT = 16
 #: Largest share of a document's words that repeats may cover.
 MAX_COVERED = 0.2
+#: Words from which a repeated phrase counts, and the largest share of words that such phrases may
+#: cover, without those of one sentence and its copy: in a short text these alone are half of the words.
+MIN_PHRASE = 5
+MAX_PHRASES = 0.15
 #: Longest repeat, in words, that a document may hold.
 MAX_REPEAT = 100
 #: Documents need this many words, and at most this percentage of words in repeated windows.
@@ -38,7 +43,7 @@ BLOCK_BYTES = 1 << 20
 
 PROFILE = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "covered_words long, longest_repeat long, repeats array<struct<start: long, length: long>>"
+    "phrase_words long, covered_words long, longest_repeat long, repeats array<struct<start: long, length: long>>"
 )
 
 _SPACE = np.zeros(256, bool)
@@ -117,6 +122,8 @@ def _profile(texts: list[bytes], min_repeat: int) -> dict[str, list]:
     longest = longest_repeats(np.concatenate(words) if words else np.zeros(0, np.int64), sizes)
     windows = np.flatnonzero(longest >= WINDOW)
     in_window = _covered(windows, np.full(len(windows), WINDOW), n)
+    phrases = np.flatnonzero(longest >= MIN_PHRASE)
+    in_phrase = _covered(phrases, longest[phrases], n)
     starts = np.flatnonzero(longest >= min_repeat)
     in_repeat = _covered(starts, longest[starts], n)
 
@@ -139,6 +146,7 @@ def _profile(texts: list[bytes], min_repeat: int) -> dict[str, list]:
         "n_symbols": [c[1] for c in characters],
         "n_dup_lines": repeated_lines,
         "n_repeat_words": per_text(in_window),
+        "phrase_words": per_text(in_phrase),
         "covered_words": covered,
         "longest_repeat": most,
         "repeats": spans,
@@ -174,6 +182,7 @@ def passes_rules(profile: Column, max_covered: float = MAX_COVERED, max_repeat:
     return (
         ~base_failed(profile)
         & (profile["covered_words"] <= max_covered * profile["n_words"])
+        & (profile["phrase_words"] - 2 * MIN_REPEAT <= MAX_PHRASES * profile["n_words"])
         & (profile["longest_repeat"] <= max_repeat)
     )
 
