@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlens.llm import covertree, importance, licences, mixing, packing, repetition, scoring, sharding, simhash
+from sensorlens.llm import covertree, importance, licences, mixing, packing, repetition, scoring, sharding, simhash, warc
+from sensorlens.session import run_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -101,3 +102,24 @@ def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
 def good_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Ids of the documents labelled as good and not toxic."""
     return _table(spark, folder, "labels").where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each page's payload is after all pages were stored in WARC archives and read back.
+
+    ``refers_to`` is the page that a revisit takes its payload from.
+    """
+    path = run_dir(spark, "page_archives")
+    warc.write_archives(_table(spark, folder, "pages"), path)
+    payload = F.col("payload")
+    found = warc.read_archives(spark, path).select(
+        "record_id", "type", "refers_to", F.octet_length(payload).cast("long").alias("bytes"), F.sha2(payload, 256).alias("digest")
+    ).checkpoint()
+    own = found.where("type = 'response'").select(F.col("record_id").alias("source"), "bytes", "digest").distinct()
+    page = lambda record: F.substring_index(record, ":", -1).cast("long")
+    # Only the ids of revisits travel here; the join can split those of a payload that very many pages share.
+    resolved = found.select("record_id", "type", "refers_to", F.coalesce("refers_to", "record_id").alias("source")).join(own, "source", "left")
+    return resolved.select(
+        page("record_id").alias("page_id"), F.col("bytes").alias("payload_bytes"), F.col("digest").alias("payload_digest"),
+        F.col("type").alias("record_type"), page("refers_to").alias("refers_to"),
+    )
