@@ -21,7 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlens.llm.text import as_bytes
+from sensorlens.functions.joins import broadcast_computed
+from sensorlens.llm.text import as_bytes, blocks
 from sensorlens.session import run_dir
 
 #: Content of a record, in bytes, beyond which it is stored in segments.
@@ -30,7 +31,7 @@ SEGMENT_BYTES = 16 * 1024
 CHUNK_BYTES = 4096
 #: Shorter payloads are stored again rather than referred to.
 MIN_REVISITED = 100
-#: Parsed records that leave a task at once, in bytes.
+#: Records that leave a task at once, in bytes.
 BATCH_BYTES = 8 << 20
 
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
@@ -97,16 +98,20 @@ def write_archives(
         rows.where(F.octet_length("payload") >= MIN_REVISITED)
         .groupBy("digest").agg(F.min("key").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     )
-    # A payload that very many pages share is one row on the right, so the join can split its pages.
-    joined = rows.join(firsts, "digest", "left")
+    # Few repeated payloads are broadcast, and the pages stay where they are.  Otherwise the join can split the pages of a
+    # payload that very many share, since that is one row on the right.
+    joined = rows.join(broadcast_computed(firsts), "digest", "left")
     name = lambda c: F.concat(F.lit("urn:page:"), F.substring("digest", 1, 16), F.lit(":"), F.coalesce(F.col(c).cast("string"), F.lit("")))
     again = F.col("first").isNotNull() & ~F.col("first").eqNullSafe(F.col("key"))
     named = joined.select(name("key").alias("record_id"), "uri", "payload", F.when(again, name("first")).alias("first"))
 
     def store(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples(index=False):
-                yield pd.DataFrame({"record": list(_records(row.record_id, row.uri, row.payload, row.first, date, segment_bytes))})
+        records = (
+            record for batch in batches for row in batch.itertuples(index=False)
+            for record in _records(row.record_id, row.uri, row.payload, row.first, date, segment_bytes)
+        )
+        for block in blocks(records, BATCH_BYTES):
+            yield pd.DataFrame({"record": block})
 
     records = named.mapInPandas(store, "record binary").select(F.col("record").cast("string"))
     records.write.mode("errorifexists").option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)
