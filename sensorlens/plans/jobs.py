@@ -20,6 +20,7 @@ from sensorlens.model import load_model, read_table
 from sensorlens.operators import (
     catalog,
     completeness,
+    continuity,
     curation,
     documents,
     duplicates,
@@ -451,6 +452,25 @@ def neighbour_departures(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.neighbour_departures(m.observations, m.stations)
 
 
+def pair_latest_readings(spark: SparkSession, folder: str) -> DataFrame:
+    return continuity.pair_latest_readings(_logger_readings(spark, folder))
+
+
+def shared_outages(spark: SparkSession, folder: str) -> DataFrame:
+    m = load_model(spark, folder)
+    return continuity.shared_outages(m.readings, m.stations)
+
+
+def stale_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each station had been silent at the start of 8 June 2025."""
+    m = load_model(spark, folder)
+    return continuity.stale_stations(m.readings, m.stations, "2025-06-08 00:00:00")
+
+
+def fill_hourly_series(spark: SparkSession, folder: str) -> DataFrame:
+    return continuity.fill_hourly_series(load_model(spark, folder).observations)
+
+
 def curate_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Every observation with its verdict; stored apart as the table of kept ones and the quarantine of the others."""
     m = load_model(spark, folder)
