@@ -37,7 +37,7 @@ from sensorlens.operators import (
 )
 from sensorlens.functions.timecols import month_start
 from sensorlens.plans import loading, refresh, upsert
-from sensorlens.streaming import ingest
+from sensorlens.streaming import alarms, ingest
 from sensorlens.streaming import rollups as stream_rollups
 from sensorlens.params import Params
 from sensorlens.session import run_dir
@@ -744,6 +744,13 @@ def stream_ingest_readings(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.read_ingested(spark, work)
 
 
+def stream_silence_alarms(spark: SparkSession, folder: str) -> DataFrame:
+    """Alarms for stations silent for longer than three of their usual intervals, with the time at which they resumed."""
+    work = run_dir(spark, "stream_silence_alarms")
+    alarms.start_alarm_stream(spark, _feed(folder), work).awaitTermination()
+    return alarms.read_alarms(spark, work)
+
+
 def upsert_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the feed's daily batches into a table keyed by reading id; return the final table."""
     root = run_dir(spark, "upsert_observations")
