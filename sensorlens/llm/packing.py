@@ -2,7 +2,7 @@
 
 Documents become token ids and are cut into pieces of at most one window; a full
 piece is a sequence by itself.  The other pieces are laid out so that similar ones
-are close, and this order is cut into shards of a bounded number of pieces.  Each
+are close, and this order is cut into shards of a bounded number of tokens.  Each
 shard has an inverted index with BM25 weights.  A piece that no window holds yet
 becomes the seed of the next one.  The index returns the unused pieces most like it,
 and they fill the window greedily; the last one is cut where the window ends, and
@@ -31,12 +31,12 @@ from sensorlens.session import run_dir
 WINDOW = 2048
 #: Token that ends each document.
 END = 1
-#: Pieces that share one index.
-SHARD_PIECES = 2_000
+#: Tokens that share one index, which bounds its memory: about 60 bytes each.
+SHARD_TOKENS = 1 << 19
 #: BM25: how soon a repeated term stops to count, and how much long pieces are held back.
 K1, B = 1.2, 0.75
-#: Distinct words whose ids a task remembers, about 200 bytes each.
-REMEMBERED = 1_000_000
+#: Distinct words whose ids a task remembers for good and for a while, about 200 bytes each.
+REMEMBERED, RECENT = 300_000, 100_000
 #: Runs of the letters a-z and ß-ÿ in UTF-8, single digits, and runs of ASCII marks without the apostrophe.
 PARTS = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+|[0-9]|[!-&(-/:-@[-`{-~]+")
 #: How byte-level vocabularies write the bytes that are no visible Latin-1 characters: from U+0100 on, in order.
@@ -46,7 +46,10 @@ PIECES = "doc_id {kind}, start long, length long, doc_tokens long, near long, to
 
 
 class Encoder(dict):
-    """Token ids of whole texts, with each distinct word encoded once and remembered here.
+    """Token ids of whole texts; the ids of most words are remembered here, so few are encoded twice.
+
+    Frequent words come up early, so the first ones stay.  Later words share a smaller place, which is
+    emptied when it is full.
 
     It suits vocabularies that ignore case, drop white space and split letters, digits and
     marks from each other: a text's ids are those of its words in order.  Words made of plain
@@ -57,6 +60,7 @@ class Encoder(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
+        self.recent: dict[bytes, bytes] = {}
 
     def __call__(self, text: bytes) -> np.ndarray:
         # Special tokens, which are written with this sign, keep their case.
@@ -64,8 +68,8 @@ class Encoder(dict):
         return np.frombuffer(b"".join([self[w] for w in words]), "<u4")
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) > REMEMBERED:
-            self.clear()
+        if word in self.recent:
+            return self.recent[word]
         text = word.decode("utf-8", "replace")
         name = word if text.isascii() else text.lower().encode()
         parts = PARTS.findall(name)
@@ -76,13 +80,18 @@ class Encoder(dict):
             ids = array("I", [t.id for t in self.model.tokenize(written)]).tobytes()
         else:
             ids = b"".join([self[p] for p in parts])
-        self[word] = ids
+        if len(self) < REMEMBERED:
+            self[word] = ids
+        else:
+            if len(self.recent) >= RECENT:
+                self.recent.clear()
+            self.recent[word] = ids
         return ids
 
 
 @lru_cache(maxsize=1)
 def _encoder(path: str) -> Encoder:
-    """One encoder for all tasks that a worker process runs."""
+    """One encoder for all tasks that a worker process runs, until another step of packing frees it."""
     return Encoder(path)
 
 
@@ -174,6 +183,7 @@ def pack(
     open_ = stored.where(F.col("length") < window)
 
     def frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        _encoder.cache_clear()
         counts = np.zeros(0, np.int64)
         for batch in batches:
             terms = np.concatenate([np.unique(np.frombuffer(t, "<u4")) for t in batch["tokens"]])
@@ -190,15 +200,17 @@ def pack(
     weights[found["term"]] = np.maximum(0, np.log((count - found["n"] + 0.5) / (found["n"] + 0.5)))
 
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        waiting, rows = [], 0
+        _encoder.cache_clear()
+        waiting, held = [], 0
         for batch in batches:
-            for at in range(0, len(batch), SHARD_PIECES):
-                part = batch.iloc[at : at + SHARD_PIECES]
-                if rows + len(part) > SHARD_PIECES:
+            # Where each shard ends: after the piece with which it reaches its number of tokens.
+            shard = (held + batch["length"].cumsum() - 1) // SHARD_TOKENS
+            for number, part in batch.groupby(shard, sort=True):
+                if number and waiting:
                     yield _filled(pd.concat(waiting, ignore_index=True), weights, window)
-                    waiting, rows = [], 0
+                    waiting, held = [], 0
                 waiting.append(part)
-                rows += len(part)
+                held += int(part["length"].sum())
         if waiting:
             yield _filled(pd.concat(waiting, ignore_index=True), weights, window)
 
