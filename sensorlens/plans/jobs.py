@@ -24,6 +24,8 @@ from sensorlens.operators import (
     curation,
     documents,
     duplicates,
+    forecast,
+    levels,
     maintenance,
     monitoring,
     normalize,
@@ -340,6 +342,12 @@ def station_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _scores(spark, folder)[-1]
 
 
+def score_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """How many stations lie in each of ten equal steps from the lowest to the highest quality score."""
+    scores = materialize(_scores(spark, folder)[-1], run_dir(spark, "score_histogram"))
+    return profile.histogram(scores, "score", 10).where("lower is not null").withColumnRenamed("count", "stations")
+
+
 def quality_class_summary(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quality_class_summary(_scores(spark, folder)[-1])
 
@@ -471,6 +479,29 @@ def fill_hourly_series(spark: SparkSession, folder: str) -> DataFrame:
     return continuity.fill_hourly_series(load_model(spark, folder).observations)
 
 
+def trailing_day_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return levels.trailing_day_stats(load_model(spark, folder).readings)
+
+
+def delivery_delay(spark: SparkSession, folder: str) -> DataFrame:
+    return levels.delivery_delay(load_model(spark, folder).readings)
+
+
+def temperature_by_level(spark: SparkSession, folder: str) -> DataFrame:
+    m = load_model(spark, folder)
+    return levels.temperature_by_level(m.observations, m)
+
+
+def figures_from_daily_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Quartiles and station counts per sensor, by month and overall, from stored daily summaries."""
+    stored = replace_table(levels.daily_summaries(load_model(spark, folder).observations), "daily_summaries")
+    return levels.figures_by_month(stored)
+
+
+def forecast_next_day(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.forecast_next_day(load_model(spark, folder).observations)
+
+
 def curate_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Every observation with its verdict; stored apart as the table of kept ones and the quarantine of the others."""
     m = load_model(spark, folder)
