@@ -7,6 +7,10 @@ within distance ``d`` if their centres are within ``d`` plus both radii.  That p
 pairs of chunks first, then pairs of nodes level by level; what remains is compared
 exactly.  Equal vectors are compared once, and a pair of chunks reports counts and
 connected groups, not its pairs.
+
+Vectors that all lie far apart have no useful centres.  Such a chunk gets no tree, and where
+few nodes can be pruned, whole chunks are compared in one matrix product, which is the
+fastest way to look at every pair.
 """
 
 from __future__ import annotations
@@ -29,6 +33,8 @@ CHUNK = 2048
 PIVOTS = 64
 #: Radii of the levels of centres; the level below them has all vectors.
 RADII = (1.0, 0.5, 0.25, 0.125)
+#: A tree needs fewer first centres than this part of its vectors, and has to prune more pairs than remain by this part.
+CROWDED = 0.25
 #: Pairs whose distances are computed at once.
 BLOCK = 1 << 16
 #: Guards the pruning against rounding.
@@ -40,7 +46,10 @@ def _distance(cosine: np.ndarray) -> np.ndarray:
 
 
 class CoverTree:
-    """Levels of (centres, radii, children): ``children`` are the places of a node's nodes one level below."""
+    """Levels of (centres, radii, children): ``children`` are the places of a node's nodes one level below.
+
+    Without enough vectors near each other there are no levels.
+    """
 
     def __init__(self, vectors: np.ndarray):
         self.vectors = vectors
@@ -55,6 +64,8 @@ class CoverTree:
                     node[(distance[i] <= radius) & (node < 0) & (above == above[i])] = len(centres)
                     node[i] = len(centres)
                     centres.append(i)
+                    if not self.levels and len(centres) > max(16, CROWDED * n):
+                        return
             centres = np.array(centres)
             reach = np.zeros(len(centres))
             np.maximum.at(reach, node, distance[centres[node], np.arange(n)])
@@ -73,10 +84,15 @@ class CoverTree:
 
 def near_pairs(a: CoverTree, b: CoverTree, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Places in ``a`` and in ``b`` of all vectors whose cosine reaches the threshold."""
+    if not a.levels or not b.levels:
+        return np.nonzero(a.vectors @ b.vectors.T >= threshold)
     limit = float(_distance(np.float64(threshold))) + SLACK
     (left, reach_a), (right, reach_b) = a.levels[0], b.levels[0]
     apart = _distance(a.vectors[left] @ b.vectors[right].T)
-    i, j = np.nonzero(apart <= reach_a[:, None] + reach_b[None, :] + limit)
+    near = apart <= reach_a[:, None] + reach_b[None, :] + limit
+    if len(left) * len(right) > 1 and near.mean() > CROWDED:
+        return np.nonzero(a.vectors @ b.vectors.T >= threshold)
+    i, j = np.nonzero(near)
     for level in range(1, len(a.levels)):
         (own_a, at_a), (own_b, at_b) = a.children[level - 1], b.children[level - 1]
         n_a, n_b = at_a[i + 1] - at_a[i], at_b[j + 1] - at_b[j]
@@ -113,6 +129,8 @@ def _roots(i: np.ndarray, j: np.ndarray, size: int) -> np.ndarray:
 
 def _unit(data: bytes, dimensions: int) -> np.ndarray:
     vectors = np.frombuffer(data, "<f8").reshape(-1, dimensions)
+    # Scaled by the largest component first, so that no square becomes 0 or infinite.
+    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
@@ -143,21 +161,25 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", embedding: str = "embe
     """``id``, ``n_links`` (other rows within the threshold) and ``component`` (smallest id reachable) of each row.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links
-    with nothing.  All others need the same number of dimensions.  Ids are whole numbers.
+    with nothing, and so does one without an id or of another length than most.  Ids are
+    whole numbers.
     """
     spark, folder = vectors.sparkSession, run_dir(vectors.sparkSession, "near_vectors")
     values = vectors[f"`{embedding}`"].cast("array<double>")
     usable = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = F.coalesce(usable & F.exists(values, lambda x: x != 0), F.lit(False))
+    usable = F.coalesce(usable & F.exists(values, lambda x: x != 0), F.lit(False)) & vectors[f"`{key}`"].isNotNull()
     rows = vectors.select(vectors[f"`{key}`"].cast("long").alias("id"), F.when(usable, values).alias("vector"))
     rows.write.parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")
+    length = F.size("vector")
+    usual = rows.where("vector is not null").groupBy(length.alias("n")).count().orderBy(F.desc("count"), "n").first()
+    rows = rows.withColumn("vector", F.when(length == (usual["n"] if usual else 0), F.col("vector")))
     distinct = rows.where("vector is not null").groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     distinct.write.parquet(f"{folder}/distinct")
     distinct = spark.read.parquet(f"{folder}/distinct")
     count = distinct.count()
     sample = distinct.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).toPandas()["vector"]
-    pivots = np.array([np.asarray(v) / np.linalg.norm(v) for v in sample])
+    pivots = np.array([_unit(np.asarray(v, "<f8").tobytes(), len(v))[0] for v in sample])
 
     @F.pandas_udf("long")
     def cell(batch: pd.Series) -> pd.Series:
