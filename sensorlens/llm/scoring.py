@@ -1,8 +1,9 @@
 """Scores documents by their probability under a subword lattice model.
 
-The texts of each language share a model.  A known word has its discounted share of
-the training text.  What the discount leaves goes to all words, known or not, by
-their lattice probability (:mod:`sensorlens.llm.lattice`), so no text is impossible.
+A word's probability is the sum over all ways through its lattice: each cut into subwords
+(:mod:`sensorlens.llm.lattice`), and for a known word one more way, the word as a whole.  That
+one has the word's discounted share of the training text in the text's language.  What the
+discount leaves goes to the cuts, which all languages share, so no text is impossible.
 
 Words are counted over all documents.  Words frequent enough that only a fixed
 number of them can exist are scored inside the scan.  The others meet their scores
@@ -20,8 +21,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorlens.functions.joins import broadcast_computed
 from sensorlens.llm.lattice import Lattice, Pieces, first_scores, fitted_scores, read_pieces
-from sensorlens.llm.text import as_bytes
+from sensorlens.llm.text import as_bytes, blocks
 from sensorlens.session import run_dir
 
 #: Count that every known word gives up for the lattice.
@@ -32,8 +34,8 @@ ROUNDS = 3
 FREQUENT = 1 << 18
 #: Longer words are always joined, which bounds the bytes of the frequent ones.
 FREQUENT_BYTES = 64
-#: Languages with a model of their own; the texts of all others share one.
-LANGUAGES = 16
+#: Texts scanned before their results leave a task, in bytes.
+SCANNED_BYTES = 4 << 20
 #: Distinct words that a task counts before it hands them on.
 COUNTED_AT_ONCE = 300_000
 
@@ -55,30 +57,24 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield from rows()
 
 
-def _fit(words: DataFrame, pieces: Pieces, languages: list[str], texts: dict[str, int], rounds: int) -> dict:
-    """Scores of the pieces for each language, from its distinct words."""
-    scores = {name: first_scores(pieces) for name in languages}
-    learned = words.where("own > 0").select("word", "language")
+def _fit(words: DataFrame, pieces: Pieces, rounds: int) -> np.ndarray:
+    """Scores of the pieces, fitted to the distinct words of all languages."""
+    scores = first_scores(pieces)
+    learned = words.where("own > 0").select("word")
     for _ in range(rounds):
-        current = dict(scores)
+        current = scores
 
         def expect(batches: Iterator[pd.DataFrame], current=current) -> Iterator[pd.DataFrame]:
-            models, sums = {}, {}
+            model, sums = Lattice(pieces, current), np.zeros(pieces.count + 1)
             for batch in batches:
-                for name, own in batch.groupby("language")["word"]:
-                    if name not in models:
-                        models[name] = Lattice(pieces, current[name])
-                    sums[name] = sums.get(name, 0) + models[name].expected_counts(list(own), np.ones(len(own)))
-            for name, values in sums.items():
-                used = np.flatnonzero(values)
-                yield pd.DataFrame({"language": name, "piece": used, "value": values[used]})
-
-        expected = learned.mapInPandas(expect, "language string, piece long, value double")
-        summed = expected.groupBy("language", "piece").agg(F.sum("value").alias("value")).toPandas()
-        for name, own in summed.groupby("language"):
-            values = np.zeros(pieces.count + 1)
-            values[own["piece"]] = own["value"]
-            scores[name] = fitted_scores(values, texts.get(name, 0))
+                sums += model.expected_counts(list(batch["word"]), np.ones(len(batch)))
+            used = np.flatnonzero(sums)
+            yield pd.DataFrame({"piece": used, "value": sums[used]})
+
+        summed = learned.mapInPandas(expect, "piece long, value double").groupBy("piece").agg(F.sum("value").alias("value")).toPandas()
+        values = np.zeros(pieces.count + 1)
+        values[summed["piece"]] = summed["value"]
+        scores = fitted_scores(values, 0)
     return scores
 
 
@@ -100,14 +96,7 @@ def score(
         F.coalesce(docs[f"`{language}`"].cast("string"), F.lit("")).alias("language"),
         F.coalesce(learn, F.lit(True)).alias("learn"),
     )
-    per_language = named.groupBy("language").agg(F.count("*").alias("texts"), F.count_if("learn").alias("learned"))
-    largest = per_language.orderBy(F.desc("texts"), "language").limit(LANGUAGES).collect()
-    own = [r["language"] for r in largest]
-    named = named.withColumn("language", F.when(F.col("language").isin(own), F.col("language")).otherwise("other languages"))
-    languages = [*own, "other languages"]
-    texts = {r["language"]: r["learned"] for r in largest}
     ends = named.agg(F.count_if("learn")).first()[0]
-    texts["other languages"] = ends - sum(texts.values())
 
     counted = named.select("language", "learn", "text").mapInPandas(
         _count_words, "word binary, language string, learned long, n long"
@@ -120,79 +109,78 @@ def score(
         .write.parquet(f"{folder}/words")
     )
     words = spark.read.parquet(f"{folder}/words")
-    total = words.groupBy("language").agg(
-        F.sum("own").alias("tokens"), F.count_if(F.col("own") > 0).alias("types"), F.sum("n").alias("n"),
-        F.count_if(F.col("first") & (F.col("c") > 0)).alias("distinct"),
-    ).collect()
-    train_tokens = sum(r["tokens"] for r in total) + ends
-    divisor = train_tokens + 0.5 * (sum(r["distinct"] for r in total) + (ends > 0) + 1)
-    sizes = {r["language"]: (r["tokens"] + texts[r["language"]], r["types"]) for r in total}
+    total = words.agg(F.sum("own"), F.sum("n"), F.count_if(F.col("first") & (F.col("c") > 0))).first()
+    train_tokens = (total[0] or 0) + ends
+    divisor = train_tokens + 0.5 * (total[2] + (ends > 0) + 1)
+    end_share = (ends + 0.5) / (train_tokens + 1)
 
     pieces = read_pieces(tokenizer)
-    fitted = _fit(words, pieces, languages, texts, rounds)
+    fitted = _fit(words, pieces, rounds)
 
     def value(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        models = {}
+        model = Lattice(pieces, fitted)
         for batch in batches:
-            scores = np.zeros(len(batch))
-            names = batch["language"].to_numpy()
-            for name in set(names):
-                if name not in models:
-                    models[name] = Lattice(pieces, fitted[name])
-                at = np.flatnonzero(names == name)
-                lattice = models[name].word_scores(list(batch["word"].iloc[at]))
-                tokens, types = sizes[name]
+            own, tokens, types = (batch[c].to_numpy(float) for c in ("own", "tokens", "types"))
+            with np.errstate(divide="ignore"):
                 # Without training text, the lattice has all of the probability.
-                left = math.log(DISCOUNT * types / tokens) if types else 0.0
-                seen = np.maximum(batch["own"].to_numpy()[at] - DISCOUNT, 0) / max(tokens, 1)
-                with np.errstate(divide="ignore"):
-                    scores[at] = np.logaddexp(np.log(seen), left + lattice) / math.log(10)
+                left = np.log(np.where(types > 0, DISCOUNT * types / np.maximum(tokens, 1), 1.0))
+                seen = np.log(np.maximum(own - DISCOUNT, 0) / np.maximum(tokens, 1))
+                scores = np.logaddexp(seen, left + model.word_scores(list(batch["word"]))) + math.log1p(-end_share)
             yield pd.DataFrame({
-                "word": batch["word"], "language": names, "n": batch["n"], "known": batch["c"] > 0,
-                "base": np.log10((batch["c"] + 0.5) / divisor), "value": scores,
+                "word": batch["word"], "language": batch["language"], "n": batch["n"], "known": batch["c"] > 0,
+                "base": np.log10((batch["c"] + 0.5) / divisor), "value": scores / math.log(10),
             })
 
+    sizes = words.groupBy("language").agg(F.sum("own").alias("tokens"), F.count_if(F.col("own") > 0).alias("types"))
     values = "word binary, language string, n long, known boolean, base double, value double"
-    words.select("word", "language", "own", "n", "c").mapInPandas(value, values).write.parquet(f"{folder}/values")
+    sized = words.join(broadcast_computed(sizes), "language").select("word", "language", "own", "n", "c", "tokens", "types")
+    sized.mapInPandas(value, values).write.parquet(f"{folder}/values")
     valued = spark.read.parquet(f"{folder}/values")
 
-    least = sum(r["n"] for r in total) / FREQUENT
+    least = (total[1] or 0) / FREQUENT
     is_frequent = (F.col("n") >= least) & (F.octet_length("word") <= FREQUENT_BYTES)
     frequent = valued.where(is_frequent).toPandas()
-    numbers: dict[str, dict[bytes, int]] = {name: {} for name in languages}
+    numbers: dict[str, dict[bytes, int]] = {}
     for i, (name, word) in enumerate(zip(frequent["language"], frequent["word"])):
-        numbers[name][bytes(word)] = i
+        numbers.setdefault(name, {})[bytes(word)] = i
     table = np.vstack([frequent[["known", "base", "value"]].to_numpy(float), np.zeros((1, 3))])
     shared = spark.sparkContext.broadcast((numbers, table))
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         numbers, table = shared.value
         for batch in batches:
-            sums, sizes, rare = [], [], []
-            for name, text in zip(batch["language"], batch["text"]):
-                own = text.lower().split()
-                get = numbers[name].get
-                found = np.fromiter((get(w, -1) for w in own), np.int64, len(own))
-                sums.append(table[found].sum(axis=0))
-                sizes.append(len(own))
-                rare.append([{"word": w, "times": n} for w, n in Counter(own[i] for i in np.flatnonzero(found < 0)).items()])
-            known, base, value = np.array(sums).reshape(-1, 3).T
-            yield pd.DataFrame({
-                "key": batch["key"], "learn": batch["learn"], "language": batch["language"], "words": sizes,
-                "known": known.astype("int64"), "base": base, "value": value, "rare": rare,
-            })
+            done = 0
+            for block in blocks(batch["text"], SCANNED_BYTES):
+                part = batch.iloc[done : done + len(block)]
+                done += len(block)
+                sums, sizes, rare, times = [], [], [], []
+                for name, text in zip(part["language"], block):
+                    own = text.lower().split()
+                    get = numbers.get(name, {}).get
+                    found = np.fromiter((get(w, -1) for w in own), np.int64, len(own))
+                    sums.append(table[found].sum(axis=0))
+                    sizes.append(len(own))
+                    others = Counter(own[i] for i in np.flatnonzero(found < 0))
+                    rare.append(list(others))
+                    times.append(np.fromiter(others.values(), np.int64, len(others)))
+                known, base, value = np.array(sums).reshape(-1, 3).T
+                yield pd.DataFrame({
+                    "key": part["key"].to_numpy(), "learn": part["learn"].to_numpy(), "language": part["language"].to_numpy(),
+                    "words": sizes, "known": known.astype("int64"), "base": base, "value": value, "rare": rare, "times": times,
+                })
 
     kind = docs.schema[key].dataType.simpleString()
     scanned = named.mapInPandas(
         scan,
         f"key {kind}, learn boolean, language string, words long, known long, base double, value double, "
-        "rare array<struct<word: binary, times: long>>",
+        "rare array<binary>, times array<long>",
     )
     scanned.withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/texts")
     stored = spark.read.parquet(f"{folder}/texts")
     times = F.col("times")
     rest = (
-        stored.select("row", "language", F.explode("rare").alias("r")).select("row", "language", "r.*")
+        stored.select("row", "language", F.explode(F.arrays_zip(F.col("rare").alias("word"), "times")).alias("r"))
+        .select("row", "language", "r.*")
         .join(valued.where(~is_frequent).drop("n"), ["language", "word"])
         .groupBy("row")
         .agg(
@@ -201,14 +189,12 @@ def score(
         )
     )
     end_base = math.log10((ends + 0.5) / divisor)
-    end_value = {n: math.log10((texts[n] + 0.5) / (sizes.get(n, (texts[n], 0))[0] + 1)) for n in languages}
-    end = F.create_map(*[F.lit(x) for pair in end_value.items() for x in pair])[F.col("language")]
-    return stored.drop("rare").join(rest, "row", "left").select(
+    return stored.drop("rare", "times").join(rest, "row", "left").select(
         F.col("key").alias(key),
         (~F.col("learn")).alias("held_out"),
         (F.col("words") + 1).alias("n_tokens"),
         (F.col("known") + F.coalesce("more_known", F.lit(0)) + int(ends > 0)).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("more_base", F.lit(0.0)) + end_base).alias("base_score"),
-        (F.col("value") + F.coalesce("more_value", F.lit(0.0)) + end).alias("score"),
+        (F.col("value") + F.coalesce("more_value", F.lit(0.0)) + math.log10(end_share)).alias("score"),
     )
