@@ -136,14 +136,17 @@ def _unit(data: bytes, dimensions: int) -> np.ndarray:
 
 def _linked(pairs: Iterator[pd.DataFrame], threshold: float) -> Iterator[pd.DataFrame]:
     trees: dict[int, CoverTree] = {}
+
+    def tree(chunk: int, data: bytes, dimensions: int) -> CoverTree:
+        if chunk not in trees:
+            if len(trees) >= 8:
+                trees.pop(next(iter(trees)))
+            trees[chunk] = CoverTree(_unit(data, dimensions))
+        return trees[chunk]
+
     for batch in pairs:
         for row in batch.itertuples(index=False):
-            for chunk, data in ((row.a, row.data_a), (row.b, row.data_b)):
-                if chunk not in trees:
-                    if len(trees) >= 8:
-                        trees.pop(next(iter(trees)))
-                    trees[chunk] = CoverTree(_unit(data, row.dimensions))
-            i, j = near_pairs(trees[row.a], trees[row.b], threshold)
+            i, j = near_pairs(tree(row.a, row.data_a, row.dimensions), tree(row.b, row.data_b, row.dimensions), threshold)
             ids, copies = np.asarray(row.ids_a), np.asarray(row.copies_a)
             if row.a == row.b:
                 i, j = i[i < j], j[i < j]
