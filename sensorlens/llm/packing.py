@@ -97,8 +97,9 @@ def _encoder(path: str) -> Encoder:
 
 def _pieces(batches: Iterator[pd.DataFrame], path: str, window: int, end: int) -> Iterator[pd.DataFrame]:
     encode = _encoder(path)
+    columns = ["doc_id", "start", "length", "doc_tokens", "near", "tokens"]
+    rows, held = [], 0
     for batch in batches:
-        rows = []
         for key, text in zip(batch["key"], batch["text"]):
             ids = np.append(encode(text), np.uint32(end)).astype("<u4")
             for start in range(0, len(ids), window):
@@ -106,7 +107,11 @@ def _pieces(batches: Iterator[pd.DataFrame], path: str, window: int, end: int) -
                 # Texts that share much vocabulary often share the smallest hash of their ids.
                 near = int((piece * np.uint32(2654435761)).min()) if len(piece) < window else 0
                 rows.append((key, start, len(piece), len(ids), near, piece.tobytes()))
-        yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "doc_tokens", "near", "tokens"])
+            held += len(ids)
+            if held > SHARD_TOKENS:
+                yield pd.DataFrame(rows, columns=columns)
+                rows, held = [], 0
+    yield pd.DataFrame(rows, columns=columns)
 
 
 class Index:
