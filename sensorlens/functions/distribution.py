@@ -8,9 +8,8 @@ over those (value, count) pairs with ``percentile(value, p, frequency)``.
 A group then costs one row per distinct value, which for readings of a
 fixed resolution is small and bounded whatever the number of rows.
 
-Mean and sample deviation come from Spark's own ``avg`` and
-``stddev_samp``, which combine partial results map-side with a stable
-algorithm; the two per-group results are joined on the group keys.
+The sample deviation comes from the same pairs, as the weighted squares of
+their distances from the mean, so the input is read once.
 """
 
 from __future__ import annotations
@@ -36,13 +35,15 @@ def distribution_from_counts(
     names: Sequence[str] = ("q1", "median", "q3"),
     mode: bool = False,
     keep_empty: bool = False,
+    deviation: bool = False,
 ) -> DataFrame:
     """Statistics per group from the output of :func:`value_counts`.
 
     Columns: keys, ``rows`` (all rows, null values included), ``n`` (non-null
     values), min_value, max_value, mean_value, the percentiles ``probs``
     (continuous, linear interpolation) named ``names``, and with ``mode``
-    mode_value (the most frequent value, smallest on ties).  Groups without
+    mode_value (the most frequent value, smallest on ties), with ``deviation``
+    stddev (the sample deviation, null for one value).  Groups without
     any non-null value are dropped unless ``keep_empty``.
     """
     keys = list(keys)
@@ -61,6 +62,8 @@ def distribution_from_counts(
     if mode:
         # Most frequent value; ties go to the smallest (the largest -value).
         aggs.append(F.max_by(v, F.struct(valued, -v)).alias("mode_value"))
+    if deviation:
+        aggs.append(F.collect_list(F.when(v.isNotNull(), F.struct(v.alias("v"), c.alias("c")))).alias("_dist_pairs"))
     out = counted.groupBy(*keys).agg(*aggs)
     if not keep_empty:
         out = out.where(F.col("n") > 0)
@@ -69,6 +72,10 @@ def distribution_from_counts(
         cols.append(F.col("_dist_p")[i].alias(name))
     if mode:
         cols.append(F.col("mode_value"))
+    if deviation:
+        off = lambda pair: pair["v"] - F.col("mean_value")
+        squares = F.aggregate("_dist_pairs", F.lit(0.0), lambda s, pair: s + pair["c"] * off(pair) * off(pair))
+        cols.append(F.when(F.col("n") > 1, F.sqrt(squares / (F.col("n") - 1))).alias("stddev"))
     return out.select(*cols)
 
 
@@ -84,15 +91,7 @@ def distribution(
 ) -> DataFrame:
     """Per group of ``keys`` over the raw rows of ``df``.
 
-    As :func:`distribution_from_counts`; with ``moments`` the mean is Spark's
-    ``avg`` and ``stddev`` the sample deviation (null for one value).
+    As :func:`distribution_from_counts`, with the deviation unless ``moments`` is false.
     """
     keys = list(keys)
-    stats = distribution_from_counts(value_counts(df, keys, value), keys, value, probs, names, mode, keep_empty)
-    if not moments:
-        return stats
-    moments_df = df.groupBy(*keys).agg(
-        F.avg(value).alias("_avg"), F.stddev_samp(value).alias("stddev")
-    )
-    joined = stats.crossJoin(moments_df) if not keys else stats.join(moments_df, keys, "inner")
-    return joined.withColumn("mean_value", F.col("_avg")).drop("_avg")
+    return distribution_from_counts(value_counts(df, keys, value), keys, value, probs, names, mode, keep_empty, moments)

@@ -27,6 +27,7 @@ from sensorlens.operators import (
     forecast,
     levels,
     maintenance,
+    migration,
     monitoring,
     normalize,
     outliers,
@@ -679,6 +680,15 @@ def observation_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(docs.schema).option("timestampNTZFormat", TIME_FORMAT).json(path)
 
 
+def migrate_to_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every table as documents; valid ones are stored per collection, the others in a quarantine."""
+    found = materialize(migration.migrate_to_documents(load_model(spark, folder)), run_dir(spark, "migrated_model"))
+    for collection, fields in migration.FIELDS.items():
+        replace_table(found.where((F.col("collection") == collection) & F.col("stored")).select("doc_id", *fields), f"documents/{collection}")
+    replace_table(found.where(~F.col("stored")), "documents/quarantine")
+    return found
+
+
 def station_period_average(spark: SparkSession, folder: str) -> DataFrame:
     m = load_model(spark, folder)
     return documents.station_period_average(m.observations, m.stations)

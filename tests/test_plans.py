@@ -90,3 +90,9 @@ def test_bounded_reads_prune_chunks(spark, model, tmp_path):
     assert "chunk_start" in filters
     all_rows = maintenance.read_time_partitioned(spark, path).count()
     assert 0 < df.count() < all_rows
+
+
+def test_interval_figures_pair_readings_once(spark, model):
+    # One window finds each reading's predecessor within its day, one the last reading of the day before.
+    for df in (completeness.interval_stats(model.observations), completeness.interval_distribution(model.observations)):
+        assert len(re.findall(r"\bWindow \[", _plan(df))) == 2
