@@ -11,7 +11,9 @@ their content, so a rerun over the same input yields the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlens.functions.joins import broadcast_computed
@@ -177,12 +179,22 @@ def attach_keys(raw: DataFrame) -> DataFrame:
     )
 
 
+def unique_id(key: Sequence[str], hash_bits: int = 56) -> Column:
+    """A whole number per row, unique if no two rows have equal ``key`` columns.
+
+    The upper ``hash_bits`` are a hash.  The few rows that share it are numbered in the lower bits, in
+    the order of their keys, so the same rows get the same ids on each run.
+    """
+    lower = 64 - hash_bits
+    shared = F.shiftleft(F.shiftright(F.xxhash64(*key), lower), lower)
+    return shared + F.row_number().over(Window.partitionBy(shared).orderBy(*key)) - 1
+
+
 def build_observations(raw: DataFrame) -> DataFrame:
     """Distinct loaded readings with an id derived from their five values.
 
-    The id is a 64-bit hash of (station, sensor, time, value, unit):
-    identical input gives identical ids on every run.  Deduplication is on
-    the five columns themselves, never on the id.
+    Identical input gives identical ids on every run, see :func:`unique_id`.
+    Deduplication is on the five columns themselves, never on the id.
     """
     loaded = with_load_status(raw).where(F.col("reject_reason").isNull()).select(
         F.col("station_code").alias("station_id"),
@@ -192,7 +204,7 @@ def build_observations(raw: DataFrame) -> DataFrame:
         "unit",
     )
     distinct = loaded.distinct()
-    return distinct.select(F.xxhash64(*OBS_KEY).alias("observation_id"), *OBS_KEY)
+    return distinct.select(unique_id(OBS_KEY).alias("observation_id"), *OBS_KEY)
 
 
 def load_reconciliation(raw: DataFrame) -> DataFrame:

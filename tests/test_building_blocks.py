@@ -143,3 +143,13 @@ def test_shuffle_sizing_follows_the_input(spark, sf001):
     assert shuffle_partitions_for(spark, size) == cores
     assert shuffle_partitions_for(spark, 100 * 10**12) == -(-100 * 10**12 // (512 * 1024 * 1024))
     assert shuffle_partitions_for(spark, 10 * 1024**3, partition_bytes=1024**3) == max(cores, 10)
+
+
+def test_ids_stay_unique_when_hashes_collide(spark):
+    from sensorlens.operators.normalize import unique_id
+
+    rows = spark.range(1000).selectExpr("id as a", "if(id % 7 = 0, null, id * 0.5) as b")
+    ids = lambda df: dict(df.select("a", unique_id(["a", "b"], hash_bits=4).alias("id")).collect())
+    first = ids(rows)
+    assert len(set(first.values())) == 1000
+    assert ids(rows.repartition(5, "b")) == first
