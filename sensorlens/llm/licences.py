@@ -1,8 +1,8 @@
 """Licences that documents state, recognised sentence by sentence.
 
 A text is cut into sentences, and each is normalised to lower-case words and
-numbers.  A sentence that ends in one of a known licence gets its identifier;
-all others get none.  A licence is found where its rule's identifiers stand one
+numbers.  A sentence that ends in one of a known licence gets its identifier,
+unless it denies it; all others get none.  A licence is found where its rule's identifiers stand one
 after another among the identified sentences.  The longest rules come first, and
 a sentence that one rule has used counts for no other, so a full licence text
 isn't also reported as the shorter notice that it contains.
@@ -23,6 +23,7 @@ SENTENCES = {
     "mit-notice": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
     "as-is": "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.",
     "apache-2-short": "Licensed under the Apache License, Version 2.0.",
+    "apache-2-short-2": "Licensed under the Apache License 2.0.",
     "apache-2-header": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
     "apache-copy": "You may obtain a copy of the License at",
     "gpl-3-short": "This work is licensed under the GNU General Public License, version 3.",
@@ -89,6 +90,7 @@ RULES = [
     ("MIT", ["mit-short"]),
     ("MIT", ["mit-short-2"]),
     ("Apache-2.0", ["apache-2-short"]),
+    ("Apache-2.0", ["apache-2-short-2"]),
     ("Apache-2.0", ["apache-2-header"]),
     ("GPL-3.0-only", ["gpl-3-short"]),
     ("GPL-2.0-only", ["gpl-2-short"]),
@@ -138,6 +140,9 @@ RULES = [
 #: Every known sentence holds one of these, so other texts need not be cut up.
 ANCHORS = ["licens", "copyright", "permission", "software", "redistribution"]
 
+#: Words that deny a statement which follows them in the same normalised sentence ("isn t licensed under").
+_DENIED = "(?:^| )(?:no|not|never|nor|neither|none|nothing|cannot|[a-z]+n t) (?:[a-z0-9]+ )*?(?:licensed|released) under "
+
 #: A sentence ends at its mark or a colon before white space, and at an empty line.
 _END = "(?<=[.!?])[\"')]*[ \t\r\n]+|:[ \t\r\n]+|\n[ \t\r]*\n"
 #: Comment signs at the start of a line.
@@ -161,7 +166,7 @@ def _identifier(sentence: Column) -> Column:
     found = F.when(F.lit(False), "")
     for name, known in SENTENCES.items():
         found = found.when(F.endswith(spaced, F.lit(" " + normalised(known))), name)
-    return found
+    return F.when(found.isNotNull() & ~F.rlike(sentence, F.lit(_DENIED)), found)
 
 
 def sentence_ids(text: Column) -> Column:

@@ -75,3 +75,13 @@ def test_each_licence_is_found_as_written_on_one_line_and_rewrapped(spark):
 @pytest.mark.parametrize("name", licences.SENTENCES)
 def test_known_sentences_hold_no_sentence_end(name):
     assert len(re.split(licences._END, licences.SENTENCES[name])) == 1
+
+
+def test_denied_licences_are_not_reported(spark):
+    texts = {
+        "No part of this site is licensed under the MIT License.": [], "It is no longer released under the MIT License.": [],
+        "This isn't licensed under the Apache License 2.0.": [], "Notes\nLicensed under the Apache License 2.0.": ["Apache-2.0"],
+        "Do not panic. This page is licensed under the MIT License.": ["MIT"],
+    }
+    found = licences.scan(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert {r[0]: r[1] for r in found.select("doc.text", "licences").collect()} == texts
