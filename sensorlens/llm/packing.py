@@ -36,7 +36,7 @@ SHARD_TOKENS = 1 << 19
 #: BM25: how soon a repeated term stops to count, and how much long pieces are held back.
 K1, B = 1.2, 0.75
 #: Distinct words whose ids a task remembers for good and for a while, about 200 bytes each.
-REMEMBERED, RECENT = 300_000, 100_000
+REMEMBERED, RECENT = 700_000, 100_000
 #: Runs of the letters a-z and ß-ÿ in UTF-8, single digits, and runs of ASCII marks without the apostrophe.
 PARTS = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+|[0-9]|[!-&(-/:-@[-`{-~]+")
 #: How byte-level vocabularies write the bytes that are no visible Latin-1 characters: from U+0100 on, in order.
