@@ -17,7 +17,10 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def uniform_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shard and place after a uniform shuffle into 24 shards of equal row counts."""
-    sharded = sharding.shuffle_into_shards(_table(spark, folder, "documents").select("doc_id", "text"))
+    # Where a row lies in its file tells rows of one id apart, however the files are split.
+    position = F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("position")
+    docs = _table(spark, folder, "documents").select("doc_id", "text", position)
+    sharded = sharding.shuffle_into_shards(docs, ["doc_id", "position"])
     text = F.coalesce(F.col("doc.text"), F.lit(""))
     return sharded.select(
         "doc.doc_id",

@@ -10,6 +10,8 @@ orders what it received at random again.  Only the counts meet on the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,20 +62,25 @@ def communication_matrix(blocks: list[int], shards: int, seed: int) -> list[list
     return matrix
 
 
-def shuffle_into_shards(docs: DataFrame, key: str = "doc_id", shards: int = SHARDS, seed: int = SEED) -> DataFrame:
+def shuffle_into_shards(
+    docs: DataFrame, keys: Sequence[str] = ("doc_id",), shards: int = SHARDS, seed: int = SEED
+) -> DataFrame:
     """Returns ``doc`` (the document's own columns), ``shard`` and ``slot``.
 
     Every assignment with these shard sizes is equally likely.  Slots count from 0
-    in each shard without gaps.  Rows of one key are rows of their own.  With fewer
-    rows than shards, some shards are empty.
+    in each shard without gaps.  With fewer rows than shards, some shards are empty.
+
+    Places follow from ``keys``, so they don't change when a lost part is computed again.  The keys must tell
+    rows apart: where ids repeat, add a column with each row's position in its file, for instance.
     """
     rows = docs.count()
+    own = [docs[f"`{key}`"] for key in keys]
     blocks = min(MAX_BLOCKS, buckets_for(rows, 4 * BUCKET_ROWS))
     keyed = docs.select(
         F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"),
-        F.pmod(F.xxhash64(F.lit(seed), docs[f"`{key}`"]), F.lit(blocks)).alias("block"),
-        F.xxhash64(F.lit(seed + 1), docs[f"`{key}`"]).alias("deal"),
-        F.xxhash64(F.lit(seed + 2), docs[f"`{key}`"]).alias("order"),
+        F.pmod(F.xxhash64(F.lit(seed), *own), F.lit(blocks)).alias("block"),
+        F.xxhash64(F.lit(seed + 1), *own).alias("deal"),
+        F.xxhash64(F.lit(seed + 2), *own).alias("order"),
     )
     sizes = {r["block"]: r["count"] for r in keyed.groupBy("block").count().collect()}
     matrix = communication_matrix([sizes.get(b, 0) for b in range(blocks)], shards, seed)
