@@ -20,6 +20,7 @@ from sensorlens.model import load_model, read_table
 from sensorlens.operators import (
     catalog,
     completeness,
+    completion,
     continuity,
     curation,
     documents,
@@ -40,7 +41,7 @@ from sensorlens.operators import (
 )
 from sensorlens.functions.timecols import month_start
 from sensorlens.plans import loading, refresh, upsert
-from sensorlens.streaming import alarms, ingest
+from sensorlens.streaming import alarms, ingest, pairs, sessions
 from sensorlens.streaming import rollups as stream_rollups
 from sensorlens.params import Params
 from sensorlens.session import run_dir
@@ -461,6 +462,11 @@ def neighbour_departures(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.neighbour_departures(m.observations, m.stations)
 
 
+def complete_daily_temperatures(spark: SparkSession, folder: str) -> DataFrame:
+    m = load_model(spark, folder)
+    return completion.complete_daily_temperatures(m.observations, m.stations)
+
+
 def pair_latest_readings(spark: SparkSession, folder: str) -> DataFrame:
     return continuity.pair_latest_readings(_logger_readings(spark, folder))
 
@@ -792,6 +798,20 @@ def stream_silence_alarms(spark: SparkSession, folder: str) -> DataFrame:
     return alarms.read_alarms(spark, work)
 
 
+def stream_sensor_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings of a station's two air-temperature sensors at equal times, and those that stay alone."""
+    work = run_dir(spark, "stream_sensor_pairs")
+    pairs.start_pair_stream(spark, _feed(folder), work).awaitTermination()
+    return pairs.read_pairs(spark, work)
+
+
+def stream_reporting_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which a station was never silent for more than three hours."""
+    work = run_dir(spark, "stream_reporting_sessions")
+    sessions.start_session_stream(spark, _feed(folder), work).awaitTermination()
+    return sessions.read_sessions(spark, work)
+
+
 def upsert_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the feed's daily batches into a table keyed by reading id; return the final table."""
     root = run_dir(spark, "upsert_observations")

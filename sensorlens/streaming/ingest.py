@@ -33,13 +33,13 @@ class IngestBatch:
     def __init__(self, table_path: str) -> None:
         self.table_path = table_path
 
-    def _stored(self, spark: SparkSession, chunks: list) -> DataFrame | None:
-        if not path_exists(spark, self.table_path):
-            return None
-        stored = spark.read.schema(_STORED).parquet(self.table_path)
-        return stored.where(F.col(CHUNK).isin(chunks))
+    def stored(self, spark: SparkSession, chunks: list, batch_id: int | None = None) -> DataFrame:
+        """Stored observations of the given weeks, or only those that one batch added."""
+        stored = spark.read.schema(_STORED).parquet(self.table_path).where(F.col(CHUNK).isin(chunks))
+        return stored if batch_id is None else stored.where(F.col(BATCH) == F.lit(batch_id))
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def __call__(self, batch: DataFrame, batch_id: int) -> list:
+        """Stores the new observations and returns the weeks that the batch touches."""
         spark = batch.sparkSession
         firsts = (
             batch.groupBy(*OBSERVATION_COLUMNS)
@@ -51,11 +51,10 @@ class IngestBatch:
             # Weeks touched by one micro-batch: a short list.
             chunks = [r[0] for r in firsts.select(CHUNK).distinct().collect()]
             if not chunks:
-                return
-            stored = self._stored(spark, chunks)
+                return []
             new_rows = firsts
-            if stored is not None:
-                earlier = stored.where(F.col(BATCH) != F.lit(batch_id))
+            if path_exists(spark, self.table_path):
+                earlier = self.stored(spark, chunks).where(F.col(BATCH) != F.lit(batch_id))
                 same = [firsts[c].eqNullSafe(earlier[c]) for c in OBSERVATION_COLUMNS]
                 new_rows = firsts.join(earlier, same, "left_anti")
             (
@@ -66,6 +65,7 @@ class IngestBatch:
                 .partitionBy(CHUNK, BATCH)
                 .parquet(self.table_path)
             )
+            return chunks
         finally:
             firsts.unpersist()
 
