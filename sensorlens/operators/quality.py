@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorlens.functions.distribution import distribution
 from sensorlens.functions.joins import maybe_broadcast
 
 CLASSES = ["excellent", "good", "fair", "poor"]
@@ -206,9 +207,10 @@ def quality_report(
         F.max("gap_hours").alias("longest_gap_hours"),
         F.coalesce(F.sum("gap_hours"), F.lit(0.0)).alias("total_gap_hours"),
     )
-    cadence = interval_pool.agg(
-        F.avg("minutes").alias("mean_interval_minutes"),
-        F.median("minutes").alias("median_interval_minutes"),
+    pooled = distribution(interval_pool, [], "minutes", (0.5,), ("median",), moments=False, keep_empty=True)
+    cadence = pooled.select(
+        F.col("mean_value").alias("mean_interval_minutes"),
+        F.col("median").alias("median_interval_minutes"),
     ).withColumn(
         "cadence_on_target",
         F.abs(F.col("mean_interval_minutes") - F.lit(expected_minutes)) < F.lit(5.0),
