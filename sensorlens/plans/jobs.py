@@ -812,8 +812,13 @@ def stream_reporting_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.read_sessions(spark, work)
 
 
-def upsert_observations(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the feed's daily batches into a table keyed by reading id; return the final table."""
-    root = run_dir(spark, "upsert_observations")
+def upsert_observations(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Merge the feed's daily batches into a table keyed by reading id; return the final table.
+
+    ``table`` is the folder that keeps the table and the record of its applied batches.  A scheduled
+    job passes the same one each time, so only new or changed batches are merged.  Without it, a new
+    table is built from the whole feed.
+    """
+    root = table or run_dir(spark, "upsert_observations")
     path = upsert.apply_pending(spark, load_model(spark, folder).readings, root)
     return spark.read.schema(upsert.TABLE).parquet(path)

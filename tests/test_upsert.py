@@ -7,9 +7,9 @@ import os
 
 import pytest
 
-from sensorlens.model import READINGS
+from sensorlens.model import READINGS, load_model
 from sensorlens.operators import outliers
-from sensorlens.plans import upsert
+from sensorlens.plans import jobs, upsert
 from sensorlens.sources.readers import read_table_csv
 from sensorlens.sources.writers import export_csv
 
@@ -79,3 +79,11 @@ def test_a_hot_series_is_split_in_the_join_with_its_statistics(spark):
         outliers.broadcast_computed.__defaults__ = limit
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_a_repeated_job_on_a_kept_table_writes_no_new_version(spark, sf0001, tmp_path):
+    first = jobs.upsert_observations(spark, sf0001, str(tmp_path))
+    again = jobs.upsert_observations(spark, sf0001, str(tmp_path))
+    assert len(list((tmp_path / "versions").iterdir())) == 1
+    assert first.inputFiles() == again.inputFiles()
+    assert again.count() == load_model(spark, sf0001).readings.select("reading_id").distinct().count()
