@@ -6,6 +6,9 @@ unless it denies it; all others get none.  A licence is found where its rule's i
 after another among the identified sentences.  The longest rules come first, and
 a sentence that one rule has used counts for no other, so a full licence text
 isn't also reported as the shorter notice that it contains.
+
+``SPDX-License-Identifier`` tags, as source files carry them, count as sentences of
+their own, one for each licence of their expression.
 """
 
 from __future__ import annotations
@@ -57,6 +60,7 @@ SENTENCES = {
     "mpl-2-header": "This Source Code Form is subject to the terms of the Mozilla Public License, v.",
     "mpl-2-short": "Licensed under the Mozilla Public License, version 2.0.",
     "epl-2-header": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
+    # Rewrapped, the tag may be broken at its hyphen.
     "epl-2-header-id": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/ SPDX-License-Identifier:",
     "epl-1-header": "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html",
     "epl-2-short": "Licensed under the Eclipse Public License, version 2.0.",
@@ -137,6 +141,16 @@ RULES = [
     ("CC-BY-NC-ND-4.0", ["cc-by-nc-nd-4-long"]),
 ]
 
+#: Names that tags may use for these licences besides the ones in ``RULES``.
+OTHER_NAMES = {
+    "GPL-2.0": "GPL-2.0-only", "GPL-2.0+": "GPL-2.0-or-later", "GPL-3.0": "GPL-3.0-only", "GPL-3.0+": "GPL-3.0-or-later",
+    "LGPL-2.1": "LGPL-2.1-only", "LGPL-2.1+": "LGPL-2.1-or-later", "LGPL-3.0": "LGPL-3.0-only",
+    "LGPL-3.0+": "LGPL-3.0-or-later", "AGPL-3.0": "AGPL-3.0-only",
+}
+#: Identifier of the tag for each licence, by its lower-case name.
+TAGS = {name.lower(): f"tag-{licence}" for name, licence in ({name: name for name, _ in RULES} | OTHER_NAMES).items()}
+RULES += [(tag.removeprefix("tag-"), [tag]) for tag in dict.fromkeys(TAGS.values())]
+
 #: Every known sentence holds one of these, so other texts need not be cut up.
 ANCHORS = ["licens", "copyright", "permission", "software", "redistribution"]
 
@@ -145,6 +159,10 @@ _DENIED = "(?:^| )(?:no|not|never|nor|neither|none|nothing|cannot|[a-z]+n t) (?:
 
 #: A sentence ends at its mark or a colon before white space, and at an empty line.
 _END = "(?<=[.!?])[\"')]*[ \t\r\n]+|:[ \t\r\n]+|\n[ \t\r]*\n"
+#: A tag with its expression, such as "(MIT OR Apache-2.0)", which may start on the next line.
+_TAG = r"(?i:SPDX-License-Identifier):[ \t\r]*\n?[ \t]*(\(*[A-Za-z0-9.+-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[A-Za-z0-9.+-]+\)*)*)"
+#: What stands between the licences of an expression; an exception isn't one of them.
+_BETWEEN = r"[ \t()]+(?:WITH[ \t]+[A-Za-z0-9.+-]+[ \t()]*)?(?:(?:AND|OR)[ \t()]+)?"
 #: Comment signs at the start of a line.
 _LINE_START = "\n[ \t]*(?:[#*/;%]+|--)?[ \t]*"
 
@@ -156,7 +174,9 @@ def normalised(sentence: str) -> str:
 
 def sentences(text: Column) -> Column:
     """The normalised sentences of a text, in order."""
-    lines = F.regexp_replace(F.concat(F.lit("\n"), text), _LINE_START, "\n")
+    # A tag stands in a paragraph of its own, so it doesn't join the sentence before it.
+    apart = F.regexp_replace(F.concat(F.lit("\n"), text), _TAG, "\n\n")
+    lines = F.regexp_replace(apart, _LINE_START, "\n")
     return F.transform(F.split(lines, _END), lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
 
 
@@ -169,9 +189,18 @@ def _identifier(sentence: Column) -> Column:
     return F.when(found.isNotNull() & ~F.rlike(sentence, F.lit(_DENIED)), found)
 
 
+def tag_ids(text: Column) -> Column:
+    """Identifiers of the licences that the tags of a text name, in order."""
+    expressions = F.regexp_extract_all(text, F.lit(_TAG), F.lit(1))
+    names = F.flatten(F.transform(expressions, lambda e: F.split(F.lower(e), "(?i)" + _BETWEEN)))
+    known = F.create_map(*[F.lit(part) for pair in TAGS.items() for part in pair])
+    # A full stop after a name ends a sentence.
+    return F.array_compact(F.transform(names, lambda name: F.try_element_at(known, F.rtrim(name, F.lit(".")))))
+
+
 def sentence_ids(text: Column) -> Column:
-    """Identifiers of the known sentences of a text, in order.  A null or empty text has none."""
-    known = F.array_compact(F.transform(sentences(text), _identifier))
+    """Identifiers of the known sentences of a text, in order, then those of its tags.  A null or empty text has none."""
+    known = F.concat(F.array_compact(F.transform(sentences(text), _identifier)), tag_ids(text))
     return F.when(F.lower(text).rlike("|".join(ANCHORS)), known).otherwise(F.array().cast("array<string>"))
 
 

@@ -85,3 +85,16 @@ def test_denied_licences_are_not_reported(spark):
     }
     found = licences.scan(spark.createDataFrame([(t,) for t in texts], "text string"))
     assert {r[0]: r[1] for r in found.select("doc.text", "licences").collect()} == texts
+
+
+def test_tags_name_the_licences_of_their_expression(spark):
+    tag = "SPDX-License-Identifier:"
+    texts = {
+        f"# {tag} MIT\nimport os": ["MIT"], f"/* {tag} GPL-2.0+ */": ["GPL-2.0-or-later"],
+        f"{tag} (MIT OR Apache-2.0)\n": ["MIT", "Apache-2.0"], f"It says {tag} ISC.": ["ISC"],
+        f"// {tag} GPL-2.0-only WITH Classpath-exception-2.0 OR MIT": ["MIT", "GPL-2.0-only"],
+        f"{tag} Nobody-1.0": [], f"{tag}": [], f"{tag}\nMIT": ["MIT"], f"{tag}\n\nMIT": [],
+        f"Released under the MIT License.\n{tag} MIT": ["MIT"],
+    }
+    found = licences.scan(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert {r[0]: r[1] for r in found.select("doc.text", "licences").collect()} == texts
