@@ -149,13 +149,15 @@ OTHER_NAMES = {
 }
 #: Identifier of the tag for each licence, by its lower-case name.
 TAGS = {name.lower(): f"tag-{licence}" for name, licence in ({name: name for name, _ in RULES} | OTHER_NAMES).items()}
-RULES += [(tag.removeprefix("tag-"), [tag]) for tag in dict.fromkeys(TAGS.values())]
+TAG_RULES = [(tag.removeprefix("tag-"), [tag]) for tag in dict.fromkeys(TAGS.values())]
 
 #: Every known sentence holds one of these, so other texts need not be cut up.
 ANCHORS = ["licens", "copyright", "permission", "software", "redistribution"]
 
-#: Words that deny a statement which follows them in the same normalised sentence ("isn t licensed under").
-_DENIED = "(?:^| )(?:no|not|never|nor|neither|none|nothing|cannot|[a-z]+n t) (?:[a-z0-9]+ )*?(?:licensed|released) under "
+#: What stands before the last such statement of a normalised sentence, and the words that deny it there ("isn t licensed under").
+#: Apart, they need no repeated group, on which a long sentence would exhaust the stack.
+_BEFORE_STATEMENT = "^(.* )?(?:licensed|released) under "
+_DENIAL = "(?:^| )(?:no|not|never|nor|neither|none|nothing|cannot|[a-z]+n t) "
 
 #: A sentence ends at its mark or a colon before white space, and at an empty line.
 _END = "(?<=[.!?])[\"')]*[ \t\r\n]+|:[ \t\r\n]+|\n[ \t\r]*\n"
@@ -186,7 +188,8 @@ def _identifier(sentence: Column) -> Column:
     found = F.when(F.lit(False), "")
     for name, known in SENTENCES.items():
         found = found.when(F.endswith(spaced, F.lit(" " + normalised(known))), name)
-    return F.when(found.isNotNull() & ~F.rlike(sentence, F.lit(_DENIED)), found)
+    denied = F.rlike(F.regexp_extract(sentence, _BEFORE_STATEMENT, 1), F.lit(_DENIAL))
+    return F.when(found.isNotNull() & ~denied, found)
 
 
 def tag_ids(text: Column) -> Column:
@@ -208,7 +211,7 @@ def licences(ids: Column) -> Column:
     """Licences whose rules the identifiers meet, without repeats, in the order of the rules."""
     # Identifiers between bars; a rule takes its own out and leaves a gap that no other rule can span.
     barred = F.concat(F.lit("|"), F.array_join(ids, "||"), F.lit("|"))
-    rules = [F.struct(F.lit(name).alias("name"), F.lit("|" + "||".join(rule) + "|").alias("ids")) for name, rule in RULES]
+    rules = [F.struct(F.lit(name).alias("name"), F.lit("|" + "||".join(rule) + "|").alias("ids")) for name, rule in RULES + TAG_RULES]
     none = F.array().cast("array<string>")
 
     def apply(state: Column, rule: Column) -> Column:

@@ -87,6 +87,17 @@ def test_denied_licences_are_not_reported(spark):
     assert {r[0]: r[1] for r in found.select("doc.text", "licences").collect()} == texts
 
 
+def test_long_sentences_are_judged_whole(spark):
+    # Made-up text without full stops.
+    words, notice = "word " * 50_000, "released under the MIT License."
+    texts = {
+        f"{words}is {notice}": ["MIT"], f"Not {words}is {notice}": [], f"{words}isn't {words}{notice}": [],
+        f"Released under {words}no {notice}": [], f"It is not {words}. It is {notice}": ["MIT"],
+    }
+    found = licences.scan(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert {r[0]: r[1] for r in found.select("doc.text", "licences").collect()} == texts
+
+
 def test_tags_name_the_licences_of_their_expression(spark):
     tag = "SPDX-License-Identifier:"
     texts = {
