@@ -10,6 +10,7 @@ from sensorlens.model import RAW_EXPORT, load_model, read_table
 from sensorlens.operators import maintenance
 from sensorlens.plans import jobs, loading
 from sensorlens.session import run_dir
+from sensorlens.sources import writers
 from sensorlens.sources.tables import current_table, replace_table
 from sensorlens.sources.writers import export_csv
 
@@ -61,3 +62,10 @@ def test_trimming_reports_what_it_removed(spark, sf0001):
     obs = load_model(spark, sf0001).observations
     left = jobs.trim_after_cutoff(spark, sf0001).count()
     assert current_table(spark, "trimmed_rows").first()["rows_removed"] == obs.count() - left
+
+
+def test_no_csv_file_grows_beyond_its_rows(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(writers, "CSV_ROWS", 10)
+    export_csv(spark.range(95).coalesce(1), str(tmp_path / "ids"))
+    lines = [len(f.read_text().splitlines()) for f in (tmp_path / "ids").glob("*.csv")]
+    assert max(lines) == 11 and sum(lines) == 95 + len(lines)
