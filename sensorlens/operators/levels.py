@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sensorlens.functions.joins import maybe_broadcast
@@ -66,23 +66,44 @@ def temperature_by_level(obs: DataFrame, m: Model) -> DataFrame:
     return named.withColumn("departure", F.col("mean_value") - network)
 
 
+def _totals(over: WindowSpec) -> Column:
+    value, n = F.col("value"), F.count(F.lit(1)).over(over)
+    return F.struct(
+        n.alias("n"), F.sum(value).over(over).alias("sum"), (F.var_pop(value).over(over) * n).alias("squares"),
+        F.min(value).over(over).alias("low"), F.max(value).over(over).alias("high"),
+    )
+
+
 def trailing_day_stats(readings: DataFrame, hours: int = 24) -> DataFrame:
     """Count, mean and deviation of each observation's series over the ``hours`` up to it, both ends included.
 
-    Days are windows of their own.  A reading that later days look back on is copied there, so no task
-    holds a whole series.
+    Time is cut into periods of that length.  What a reading looks back on is the start of its own period
+    and the end of the one before, so running totals from both ends of each period suffice.  Each
+    period is a window of its own, and its work grows in step with its readings.
     """
     obs = readings.where(plausible()).select("reading_id", *SERIES, "observed_at", "value").distinct()
-    day = F.to_date("observed_at")
-    last = F.to_date(F.col("observed_at") + F.make_dt_interval(hours=F.lit(hours)))
-    copied = obs.select("*", day.alias("_own"), F.explode(F.sequence(day, last)).alias("_day"))
+    length = int(hours * 3600 * MICROS_PER_SECOND)
     micros = F.timestamp_diff("MICROSECOND", ntz("1970-01-01 00:00:00"), F.col("observed_at"))
-    recent = Window.partitionBy(*SERIES, "_day").orderBy("_micros").rangeBetween(-int(hours * 3600 * MICROS_PER_SECOND), 0)
-    stats = copied.withColumn("_micros", micros).select(
-        *obs.columns, "_own", "_day", F.count(F.lit(1)).over(recent).alias("n"), F.avg("value").over(recent).alias("mean_value"),
-        F.stddev_samp("value").over(recent).alias("stddev"),
+    placed = obs.withColumn("_time", micros).withColumn("_period", F.col("_time") - F.pmod("_time", F.lit(length)))
+    period = Window.partitionBy(*SERIES, "_period")
+    totals = placed.select(
+        "*", _totals(period.orderBy("_time")).alias("_until"), _totals(period.orderBy(F.desc("_time"))).alias("_from")
+    )
+    # A reading's totals to the end of its period count for the readings of the next one up to ``hours`` after it.
+    ended = totals.select(*SERIES, *[(F.col(c) + length).alias(c) for c in ("_time", "_period")], "_from")
+    both = totals.drop("_from").unionByName(ended, allowMissingColumns=True)
+    a, b = F.col("_until"), F.last("_from", ignorenulls=True).over(period.orderBy(F.desc("_time")))
+    joined = both.withColumn("_before", b).where("_until is not null")
+    b = F.col("_before")
+    n = a["n"] + F.coalesce(b["n"], F.lit(0))
+    apart = a["sum"] / a["n"] - b["sum"] / b["n"]
+    squares = a["squares"] + F.coalesce(b["squares"] + apart * apart * a["n"] * b["n"] / n, F.lit(0.0))
+    # Equal values have no deviation, whatever the rounding of their means.
+    equal = F.least(a["low"], b["low"]) == F.greatest(a["high"], b["high"])
+    return joined.select(
+        *obs.columns, n.alias("n"), ((a["sum"] + F.coalesce(b["sum"], F.lit(0.0))) / n).alias("mean_value"),
+        F.when(n > 1, F.when(equal, 0.0).otherwise(F.sqrt(squares / (n - 1)))).alias("stddev"),
     )
-    return stats.where("_own = _day").drop("_own", "_day")
 
 
 def delivery_delay(readings: DataFrame) -> DataFrame:

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import bisect
+from datetime import datetime, timedelta
+from random import Random
+from statistics import mean, stdev
 
 import pytest
 
-from sensorlens.model import load_model
+from sensorlens.model import READINGS, load_model
+from sensorlens.operators import levels
 from sensorlens.plans import jobs
 
 
@@ -57,3 +61,19 @@ def test_score_steps_hold_every_station(spark, sf0001):
     scores = jobs.station_quality_scores(spark, sf0001).toPandas()["score"]
     assert steps["bin"].tolist() == list(range(1, 11)) and steps["stations"].sum() == len(scores)
     assert steps["lower"].iloc[0] == scores.min() and steps["upper"].iloc[-1] == pytest.approx(scores.max())
+
+
+def test_trailing_stats_match_a_plain_computation_without_a_frame_per_reading(spark):
+    random = Random(5)
+    start = datetime(2025, 1, 1)
+    times = [start + timedelta(minutes=random.choice([0, 7, 1440, random.randrange(6000)])) for _ in range(300)]
+    times += [start + timedelta(days=20), start + timedelta(days=21), start + timedelta(days=21, microseconds=1), datetime(1969, 12, 31, 23)]
+    rows = [(i, random.choice("ab"), "s", t, random.choice([21.3, 20.1, 35.7]) if t < start + timedelta(days=3) else 21.3, "C", t) for i, t in enumerate(times)]
+    found = levels.trailing_day_stats(spark.createDataFrame(rows + rows[:9], READINGS))
+    assert "RangeFrame, -" not in found._jdf.queryExecution().executedPlan().toString()
+    found = {r["reading_id"]: r for r in found.collect()}
+    assert len(found) == len(rows)
+    for i, station, _, time, *_ in rows:
+        recent = [r[4] for r in rows if r[1] == station and time - timedelta(days=1) <= r[3] <= time]
+        assert found[i]["n"] == len(recent) and found[i]["mean_value"] == pytest.approx(mean(recent))
+        assert found[i]["stddev"] == (pytest.approx(stdev(recent)) if len(recent) > 1 else None)
