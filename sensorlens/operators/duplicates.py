@@ -24,12 +24,16 @@ STORED_GROUP = ["station_id", "sensor_id", "observed_at", "value", "unit"]
 
 
 def raw_duplicates(raw: DataFrame) -> DataFrame:
-    """Repeated raw-export groups; ``total`` counts rows with a value, largest first."""
+    """Repeated raw-export groups; ``total`` counts rows with a value, largest first, then by the group's columns.
+
+    Few rows repeat, so they are spread before they are grouped: a task would gain nothing from
+    grouping what it reads, but hold all of it.
+    """
     return (
-        raw.groupBy(*RAW_GROUP)
+        raw.repartition(*RAW_GROUP).groupBy(*RAW_GROUP)
         .agg(F.count("observed_value").alias("total"))
         .where(F.col("total") > 1)
-        .orderBy(F.col("total").desc())
+        .orderBy(F.col("total").desc(), *RAW_GROUP)
     )
 
 

@@ -8,7 +8,7 @@ import re
 import pytest
 
 import sensorlens
-from sensorlens.model import load_model
+from sensorlens.model import RAW_EXPORT, load_model
 from sensorlens.operators import completeness, documents, duplicates, maintenance, outliers, rollups, trends
 
 PYTHON_NODES = re.compile(r"BatchEvalPython|ArrowEvalPython|FlatMapGroupsInPandas|MapInPandas|PythonUDF")
@@ -96,3 +96,18 @@ def test_interval_figures_pair_readings_once(spark, model):
     # One window finds each reading's predecessor within its day, one the last reading of the day before.
     for df in (completeness.interval_stats(model.observations), completeness.interval_distribution(model.observations)):
         assert len(re.findall(r"\bWindow \[", _plan(df))) == 2
+
+
+def _spread_before_grouping(df) -> bool:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.rindex("Exchange") > plan.rindex("Aggregate")
+
+
+def test_tasks_do_not_hold_the_export_to_find_repeats(spark):
+    assert _spread_before_grouping(duplicates.raw_duplicates(spark.createDataFrame([], RAW_EXPORT)))
+
+
+def test_repeated_raw_rows_come_by_total_then_by_group(spark):
+    rows = [(str(i), "s", "t", 1.0, *["x"] * 4, 1.0, 1.0, "d", "C") for i in (3, 1, 2, 5, 3, 1, 2, 2, 4, 4)]
+    found = duplicates.raw_duplicates(spark.createDataFrame(rows, RAW_EXPORT)).collect()
+    assert [(r["station_code"], r["total"]) for r in found] == [("2", 3), ("1", 2), ("3", 2), ("4", 2)]
