@@ -111,3 +111,7 @@ def test_repeated_raw_rows_come_by_total_then_by_group(spark):
     rows = [(str(i), "s", "t", 1.0, *["x"] * 4, 1.0, 1.0, "d", "C") for i in (3, 1, 2, 5, 3, 1, 2, 2, 4, 4)]
     found = duplicates.raw_duplicates(spark.createDataFrame(rows, RAW_EXPORT)).collect()
     assert [(r["station_code"], r["total"]) for r in found] == [("2", 3), ("1", 2), ("3", 2), ("4", 2)]
+
+
+def test_tasks_do_not_hold_the_readings_to_find_repeats(spark, sf0001):
+    assert _spread_before_grouping(load_model(spark, sf0001).observations)
