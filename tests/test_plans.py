@@ -9,7 +9,7 @@ import pytest
 
 import sensorlens
 from sensorlens.model import RAW_EXPORT, load_model
-from sensorlens.operators import completeness, documents, duplicates, maintenance, outliers, rollups, trends
+from sensorlens.operators import completeness, continuity, documents, duplicates, maintenance, outliers, rollups, trends
 
 PYTHON_NODES = re.compile(r"BatchEvalPython|ArrowEvalPython|FlatMapGroupsInPandas|MapInPandas|PythonUDF")
 
@@ -115,3 +115,7 @@ def test_repeated_raw_rows_come_by_total_then_by_group(spark):
 
 def test_tasks_do_not_hold_the_readings_to_find_repeats(spark, sf0001):
     assert _spread_before_grouping(load_model(spark, sf0001).observations)
+
+
+def test_daily_rollups_spread_readings_before_grouping(spark, sf0001):
+    assert _spread_before_grouping(rollups.series_rollup(load_model(spark, sf0001).observations, "day"))
