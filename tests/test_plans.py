@@ -119,3 +119,7 @@ def test_tasks_do_not_hold_the_readings_to_find_repeats(spark, sf0001):
 
 def test_daily_rollups_spread_readings_before_grouping(spark, sf0001):
     assert _spread_before_grouping(rollups.series_rollup(load_model(spark, sf0001).observations, "day"))
+
+
+def test_filled_series_spread_readings_before_grouping(spark, sf0001):
+    assert _spread_before_grouping(continuity.fill_hourly_series(load_model(spark, sf0001).observations))
