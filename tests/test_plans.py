@@ -123,3 +123,7 @@ def test_daily_rollups_spread_readings_before_grouping(spark, sf0001):
 
 def test_filled_series_spread_readings_before_grouping(spark, sf0001):
     assert _spread_before_grouping(continuity.fill_hourly_series(load_model(spark, sf0001).observations))
+
+
+def test_hourly_rollups_spread_readings_before_grouping(spark, sf0001):
+    assert _spread_before_grouping(rollups.series_rollup(load_model(spark, sf0001).observations, "hour"))
