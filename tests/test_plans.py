@@ -6,8 +6,10 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 import sensorlens
+from sensorlens.functions import parallel
 from sensorlens.model import RAW_EXPORT, load_model
 from sensorlens.operators import completeness, continuity, documents, duplicates, maintenance, outliers, rollups, trends
 
@@ -127,3 +129,23 @@ def test_filled_series_spread_readings_before_grouping(spark, sf0001):
 
 def test_hourly_rollups_spread_readings_before_grouping(spark, sf0001):
     assert _spread_before_grouping(rollups.series_rollup(load_model(spark, sf0001).observations, "hour"))
+
+
+@pytest.fixture
+def small_tasks(spark, sf0001, monkeypatch):
+    """Observations for tasks of about 400 readings, and how many such tasks there must be."""
+    monkeypatch.setattr(parallel, "TASK_ROWS", 400)
+    m = load_model(spark, sf0001)
+    return m.observations, -(-m.readings.count() // 400)
+
+
+def _spread_over(df) -> int:
+    """Partitions in which readings are compared for repeats; adaptive execution doesn't join these."""
+    return int(re.search(r"hashpartitioning\(station_id.*, (\d+)\), REPARTITION_BY_NUM", _plan(df))[1])
+
+
+def test_daily_rollups_hold_a_bounded_number_of_readings(spark, small_tasks):
+    observations, tasks = small_tasks
+    sizes = [r["count"] for r in observations.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == tasks and max(sizes) < 800
+    assert _spread_over(rollups.series_rollup(observations, "day")) == tasks
