@@ -149,3 +149,8 @@ def test_daily_rollups_hold_a_bounded_number_of_readings(spark, small_tasks):
     sizes = [r["count"] for r in observations.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) == tasks and max(sizes) < 800
     assert _spread_over(rollups.series_rollup(observations, "day")) == tasks
+
+
+def test_filled_series_hold_a_bounded_number_of_readings(small_tasks):
+    observations, tasks = small_tasks
+    assert _spread_over(continuity.fill_hourly_series(observations)) == tasks
