@@ -154,3 +154,8 @@ def test_daily_rollups_hold_a_bounded_number_of_readings(spark, small_tasks):
 def test_filled_series_hold_a_bounded_number_of_readings(small_tasks):
     observations, tasks = small_tasks
     assert _spread_over(continuity.fill_hourly_series(observations)) == tasks
+
+
+def test_hourly_rollups_hold_a_bounded_number_of_readings(small_tasks):
+    observations, tasks = small_tasks
+    assert _spread_over(rollups.series_rollup(observations, "hour")) == tasks
