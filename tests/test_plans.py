@@ -12,6 +12,7 @@ import sensorlens
 from sensorlens.functions import parallel
 from sensorlens.model import RAW_EXPORT, load_model
 from sensorlens.operators import completeness, continuity, documents, duplicates, maintenance, outliers, rollups, trends
+from sensorlens.plans import jobs
 
 PYTHON_NODES = re.compile(r"BatchEvalPython|ArrowEvalPython|FlatMapGroupsInPandas|MapInPandas|PythonUDF")
 
@@ -159,3 +160,12 @@ def test_filled_series_hold_a_bounded_number_of_readings(small_tasks):
 def test_hourly_rollups_hold_a_bounded_number_of_readings(small_tasks):
     observations, tasks = small_tasks
     assert _spread_over(rollups.series_rollup(observations, "hour")) == tasks
+
+
+def _dealt_over(df) -> list[int]:
+    """Partitions of each shuffle."""
+    return [int(n) for n in re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ", _plan(df))]
+
+
+def test_filled_series_shuffle_hours_over_bounded_partitions(spark, sf0001, small_tasks):
+    assert _dealt_over(jobs.fill_hourly_series(spark, sf0001)) == [small_tasks[1]] * 2
