@@ -8,6 +8,8 @@ rules, which also combine map-side.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,18 +62,22 @@ def _bucket(bucket: str) -> tuple[str, F.Column]:
     raise ValueError("bucket must be 'day' or 'hour'")
 
 
-def series_rollup(obs: DataFrame, bucket: str = "day") -> DataFrame:
+def series_rollup(obs: DataFrame, bucket: str = "day", within: Sequence[str] = ()) -> DataFrame:
     """Per bucket and series: rounded mean and deviation, extremes, count, first and last value.
 
     first/last: the value of the earliest/latest observation of the bucket;
     ties on time go to the smaller value, then the smaller reading id, with
     null values last.
+
+    ``within`` names columns that have one value in each bucket.  If ``obs`` is
+    partitioned by series and these, buckets are complete where they are read,
+    and nothing is shuffled.
     """
     name, expr = _bucket(bucket)
     v = F.col("value")
     first_key = F.struct(F.col("observed_at"), v.isNull(), v, F.col("reading_id"))
     last_key = F.struct(F.col("observed_at"), v.isNotNull(), -v, -F.col("reading_id"))
-    out = obs.groupBy(expr.alias(name), "station_id", "sensor_id").agg(
+    out = obs.groupBy(expr.alias(name), "station_id", "sensor_id", *within).agg(
         F.avg(v).alias("_mean"),
         F.stddev_samp(v).alias("_sd"),
         F.max(v).alias("max_value"),

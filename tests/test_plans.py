@@ -169,3 +169,7 @@ def _dealt_over(df) -> list[int]:
 
 def test_filled_series_shuffle_hours_over_bounded_partitions(spark, sf0001, small_tasks):
     assert _dealt_over(jobs.fill_hourly_series(spark, sf0001)) == [small_tasks[1]] * 2
+
+
+def test_hourly_rollups_shuffle_readings_once_over_bounded_partitions(spark, sf0001, small_tasks):
+    assert _dealt_over(jobs.hourly_series_rollup(spark, sf0001)) == [small_tasks[1]]
